@@ -101,7 +101,7 @@ def right_closed_bins(x: str | Column, edges: list[float], labels: list[str]) ->
 
 def whole_days_between(start: str | Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down."""
-    micros = F.timestampdiff("MICROSECOND", col_of(start), end)
+    micros = F.timestamp_diff("MICROSECOND", col_of(start), end)
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
 
 

@@ -38,3 +38,37 @@ CASES = [
 def test_matches_sql(spark, sf01, odd_dir, job, sql):
     for d in (sf01, odd_dir):
         assert_same_rows(job(spark, d), d, sql)
+
+
+from edgeline.plans import cleaning_jobs as CJ  # noqa: E402
+from edgeline.plans import profile_jobs as PJ  # noqa: E402
+
+CASES2 = [
+    (CJ.clean_table, CJ.CLEAN_TABLE_SQL),
+    (CJ.dedupe, CJ.DEDUPE_SQL),
+    (CJ.drop_sparse_columns, CJ.DROP_SPARSE_COLUMNS_SQL),
+    (CJ.impute_numeric, CJ.IMPUTE_NUMERIC_SQL),
+    (CJ.impute_categorical, CJ.IMPUTE_CATEGORICAL_SQL),
+    (CJ.filter_outliers_iqr, CJ.FILTER_OUTLIERS_IQR_SQL),
+    (CJ.filter_outliers_zscore, CJ.FILTER_OUTLIERS_ZSCORE_SQL),
+    (CJ.datetime_features, CJ.DATETIME_FEATURES_SQL),
+    (CJ.ratio_features, CJ.RATIO_FEATURES_SQL),
+    (CJ.zscore_features, CJ.ZSCORE_FEATURES_SQL),
+    (CJ.scale_standard, CJ.SCALE_STANDARD_SQL),
+    (CJ.scale_minmax, CJ.SCALE_MINMAX_SQL),
+    (CJ.encode_label, CJ.ENCODE_LABEL_SQL),
+    (PJ.profile_overview, PJ.PROFILE_OVERVIEW_SQL),
+    (PJ.profile_numeric, PJ.PROFILE_NUMERIC_SQL),
+    (PJ.profile_categorical, PJ.PROFILE_CATEGORICAL_SQL),
+    (PJ.profile_missing, PJ.PROFILE_MISSING_SQL),
+    (PJ.profile_correlations, PJ.PROFILE_CORRELATIONS_SQL),
+    (PJ.profile_high_correlations, PJ.PROFILE_HIGH_CORRELATIONS_SQL),
+    (PJ.profile_distributions, PJ.PROFILE_DISTRIBUTIONS_SQL),
+    (PJ.profile_outliers, PJ.PROFILE_OUTLIERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES2, ids=[c[0].__name__ for c in CASES2])
+def test_cleaning_and_profiles_match_sql(spark, sf01, odd_dir, job, sql):
+    for d in (sf01, odd_dir):
+        assert_same_rows(job(spark, d), d, sql)

@@ -29,8 +29,12 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import datetime as _dt
+
     if v is None:
         return None
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -72,3 +72,29 @@ CASES2 = [
 def test_cleaning_and_profiles_match_sql(spark, sf01, odd_dir, job, sql):
     for d in (sf01, odd_dir):
         assert_same_rows(job(spark, d), d, sql)
+
+
+from edgeline.plans import analysis_jobs as AJ  # noqa: E402
+from edgeline.plans import evaluation_jobs as EJ  # noqa: E402
+from edgeline.plans import monitoring_jobs as MO  # noqa: E402
+
+CASES3 = [
+    (AJ.ts_decompose, AJ.TS_DECOMPOSE_SQL),
+    (AJ.ts_autocorrelation, AJ.TS_AUTOCORRELATION_SQL),
+    (AJ.ts_forecast, AJ.TS_FORECAST_SQL),
+    (AJ.ts_summary, AJ.TS_SUMMARY_SQL),
+    (EJ.eval_regression, EJ.EVAL_REGRESSION_SQL),
+    (EJ.eval_roc_auc, EJ.EVAL_ROC_AUC_SQL),
+    (EJ.eval_roc_curve, EJ.EVAL_ROC_CURVE_SQL),
+    (EJ.eval_probabilistic, EJ.EVAL_PROBABILISTIC_SQL),
+    (EJ.eval_profit_curve, EJ.EVAL_PROFIT_CURVE_SQL),
+    (MO.drift_performance, MO.DRIFT_PERFORMANCE_SQL),
+    (MO.alerts_filter, MO.ALERTS_FILTER_SQL),
+    (MO.alerts_summary, MO.ALERTS_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES3, ids=[c[0].__name__ for c in CASES3])
+def test_analysis_matches_sql(spark, sf01, odd_dir, job, sql):
+    for d in (sf01, odd_dir):
+        assert_same_rows(job(spark, d), d, sql)

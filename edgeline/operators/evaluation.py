@@ -223,3 +223,18 @@ def profit_curve(df: DataFrame, label: str, prob: str, n_thresholds: int = 100,
         ).alias("profit"),
     )
     return out
+
+
+def multiclass_auc(df: DataFrame, label: str, probs: str, n_classes: int) -> DataFrame:
+    """One-against-rest exact AUC per class and their support-weighted mean (repeated on every row)."""
+    data = df.where(F.col(label).isNotNull() & F.col(probs).isNotNull())
+    long = data.select(F.col(label).alias("_y"), F.posexplode(probs).alias("class", "_score")).where(
+        F.col("class") < n_classes)
+    counts = long.groupBy("class", F.col("_score").cast("double").alias("score")).agg(
+        F.count_if(F.col("_y") == F.col("class")).alias("pos"), F.count_if(F.col("_y") != F.col("class")).alias("neg"))
+    auc = auc_from_counts(counts, ["class"]).select(
+        F.col("class").cast("int").alias("class"), F.col("positives").alias("support"), "auc")
+    weighted = auc.agg(
+        (F.sum(F.when(F.col("auc").isNotNull(), F.col("auc") * F.col("support")))
+         / F.sum(F.when(F.col("auc").isNotNull(), F.col("support")))).alias("weighted_auc"))
+    return auc.crossJoin(weighted)

@@ -126,9 +126,10 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, form: str =
     _fs_paths(spark, path)
     _check_json(spark, path, form)
     if form == "lines":
-        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+        return spark.read.schema(schema).option("mode", "FAILFAST").option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
     if form == "array":
-        return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+        return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+                .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
     docs = spark.read.text(path, wholetext=True).select(
         F.from_json("value", "map<string,map<string,string>>").alias("doc")
     )

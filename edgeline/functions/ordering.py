@@ -61,6 +61,8 @@ def prefix_counts(
     """
     spark = counts.sparkSession
     keys = list(keys)
+    # read three times (sketch, bucket totals, in-bucket sums): one row per distinct value, kept once
+    counts = counts.persist()
     bounds = _bucket_bounds(spark, counts, keys, value, buckets)
     joined = counts.join(bounds, keys, "inner") if keys else counts.crossJoin(bounds)
     tagged = joined.withColumn(

@@ -211,7 +211,8 @@ def clean(df: DataFrame, sparse_pct: float = 50.0, iqr_threshold: float = 1.5) -
     Column names and types are kept.  The report is one row: initial and
     final rows and columns, and rows removed.
     """
-    step1 = dedupe(df)
+    # every later step gathers its statistics from these rows, so keep them once
+    step1 = dedupe(df).persist()
     step2 = drop_sparse_columns(step1, sparse_pct)
     step3 = impute_numeric(step2, "median", as_double=False)
     step3 = impute_categorical(step3)

@@ -169,5 +169,6 @@ def player_features(logs: DataFrame, players: DataFrame) -> DataFrame:
     out = add_consistency_window(out)
     out = add_trend(out)
     out = out.join(attrs, "player_id", "left")
-    out = add_value_metrics(out)
+    # the ranks and the salary median read this twice more; keep it instead of recomputing the windows
+    out = add_value_metrics(out.persist())
     return add_ranks(out)

@@ -27,14 +27,21 @@ ROLLING_WINDOWS = (3, 5, 10)
 SALARY_TIERS = ("budget", "mid", "premium", "elite")
 
 
-def latest_lines(logs: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
+def latest_lines(logs: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by: str | None = None) -> DataFrame:
     """One line per ``key``: the latest ``updated_at``, ties to the larger ``stat_id``.
 
-    Exact repeats collapse on the way, since equal rows carry equal ordering keys.
+    Exact repeats collapse on the way, since equal rows carry equal ordering
+    keys.  Project the columns you need first: the chosen line is a struct of
+    every input column.  With ``cluster_by`` (a column of ``key``, such as
+    ``player_id``) the rows are hash-partitioned by it once, which also
+    satisfies later per-player windows, so the job shuffles once instead of twice.
     """
     cols = logs.columns
     best = F.max_by(F.struct(*cols), F.struct("updated_at", "stat_id"))
-    return logs.groupBy(*key).agg(best.alias("_line")).select("_line.*")
+    src = logs.repartition(cluster_by) if cluster_by else logs
+    # key columns come from the grouping (not the struct) so the known partitioning carries forward
+    picked = src.groupBy(*key).agg(best.alias("_line"))
+    return picked.select(*[F.col(c) if c in key else F.col(f"_line.{c}").alias(c) for c in cols])
 
 
 def player_window(by: str = "player_id", order: Sequence[str] = GAME_ORDER) -> Window:

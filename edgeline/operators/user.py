@@ -84,9 +84,19 @@ def add_risk_rules(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return scored.crossJoin(top).withColumn("risk_level", level).drop("_max_score")
 
 
-def entry_stats(entries: DataFrame, by: str = "user_id") -> DataFrame:
-    """Per user: score mean and sample std, payout max and mean, entry count, score consistency."""
-    stats = entries.distinct().groupBy(by).agg(
+def entry_stats(entries: DataFrame, by: str = "user_id", key: str | None = "entry_id") -> DataFrame:
+    """Per user: score mean and sample std, payout max and mean, entry count, score consistency.
+
+    Exact repeats are dropped first.  When rows equal in ``key`` are known to
+    be copies, de-duplicating on ``key`` over the few needed columns gives the
+    same rows with a much narrower shuffle; the per-user aggregation then
+    combines map-side, so a heavy user never lands whole in one task.
+    """
+    if key and key in entries.columns:
+        deduped = entries.select(key, by, "total_score", "payout").dropDuplicates([key])
+    else:
+        deduped = entries.distinct()
+    stats = deduped.groupBy(by).agg(
         F.avg("total_score").alias("avg_score"),
         F.stddev_samp("total_score").alias("score_std"),
         F.max("payout").alias("max_payout"),

@@ -13,7 +13,9 @@ from edgeline.sources.tables import table
 
 def eval_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season-average fantasy points as a predictor of per-game fantasy points."""
-    lines = latest_lines(table(spark, tables_dir, "player_game_logs")).select("player_id", "fantasy_points")
+    logs = table(spark, tables_dir, "player_game_logs").select("stat_id", "game_id", "player_id", "updated_at",
+                                                                "fantasy_points")
+    lines = latest_lines(logs).select("player_id", "fantasy_points")
     avg = table(spark, tables_dir, "players").select("player_id", F.col("fantasy_points").alias("season_avg"))
     pairs = lines.join(avg, "player_id").where(F.col("season_avg").isNotNull())
     return E.regression_metrics(pairs, "fantasy_points", "season_avg")

@@ -21,14 +21,20 @@ lines AS (
 )"""
 
 
-def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.latest_lines(table(spark, tables_dir, "player_game_logs"))
+LINE_COLUMNS = ["stat_id", "game_id", "player_id", "game_date", "updated_at", "pts", "ast", "reb", "fantasy_points",
+                "salary"]
+
+
+def clean_lines(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The game log with one line per game and player, clustered by player for the per-player windows."""
+    logs = table(spark, tables_dir, "player_game_logs").select(*(columns or LINE_COLUMNS))
+    return P.latest_lines(logs, cluster_by="player_id")
 
 
 def best_value_players(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` best-value players on their latest game, with rolling form and trend."""
-    lines = clean_lines(spark, tables_dir).select(
-        "player_id", "game_id", "game_date", "fantasy_points", "salary"
+    lines = clean_lines(
+        spark, tables_dir, ["stat_id", "game_id", "player_id", "game_date", "updated_at", "fantasy_points", "salary"]
     )
     feats = P.add_trend(P.add_rolling_averages(lines, stats=["fantasy_points"], windows=[3, 5]))
     latest = feats.withColumn(

@@ -280,3 +280,48 @@ def event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def odds_sports(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _latest(spark, tables_dir, "odds", "sports", FD.ODDS_SPORT, ["key"])
     return out.select(F.col("key").alias("sport_key"), "rec.title", "rec.active")
+
+
+def _landed_records_sql(provider: str, endpoint: str, array_path: str) -> str:
+    """SQL for the object records of each valid payload of one endpoint, with their position."""
+    return f"""
+pl AS (
+  SELECT * FROM feed_payloads
+  WHERE provider = '{provider}' AND endpoint = '{endpoint}' AND http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at) = 1
+),
+ok AS (SELECT payload_id, fetched_at, json_extract(body, '{array_path}') AS arr FROM pl WHERE json_valid(body)),
+items AS (
+  SELECT payload_id, fetched_at, i AS pos, json_extract(arr, '$[' || i || ']') AS rec
+  FROM ok, range(CAST(coalesce(json_array_length(arr), 0) AS BIGINT)) t(i)
+  WHERE json_type(arr) = 'ARRAY'
+),
+recs AS (SELECT * FROM items WHERE json_type(rec) = 'OBJECT')"""
+
+
+ODDS_SPORTS_SQL = f"""
+WITH {_landed_records_sql("odds", "sports", "$")}
+SELECT rec->>'key' AS sport_key, rec->>'title' AS title, TRY_CAST(rec->>'active' AS BOOLEAN) AS active
+FROM recs WHERE rec->>'key' IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY rec->>'key' ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
+"""
+
+NBA_TEAMS_SQL = f"""
+WITH {_landed_records_sql("nba", "teams", "$.data")}
+SELECT TRY_CAST(rec->>'id' AS BIGINT) AS team_id, rec->>'full_name' AS full_name, rec->>'abbreviation' AS abbreviation,
+  rec->>'conference' AS conference, rec->>'division' AS division
+FROM recs WHERE TRY_CAST(rec->>'id' AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(rec->>'id' AS BIGINT) ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
+"""
+
+F1_LAPS_SQL = f"""
+WITH {_landed_records_sql("f1", "laps", "$")},
+k AS (
+  SELECT *, TRY_CAST(rec->>'session_key' AS BIGINT) AS session_key, TRY_CAST(rec->>'driver_number' AS INTEGER) AS driver_number,
+    TRY_CAST(rec->>'lap_number' AS INTEGER) AS lap_number
+  FROM recs
+)
+SELECT session_key, driver_number, lap_number, TRY_CAST(rec->>'lap_duration' AS DOUBLE) AS lap_duration
+FROM k WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND lap_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY session_key, driver_number, lap_number ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
+"""

@@ -136,3 +136,15 @@ def test_event_scores(spark, tables):
 
     got = {r.event_id: (r.home_score, r.away_score) for r in FJ.event_scores(spark, tables).collect()}
     assert got == {k: (score(e, "home_team"), score(e, "away_team")) for k, e in events.items()}
+
+
+from oracle import assert_same_rows  # noqa: E402
+
+
+@pytest.mark.parametrize("job,sql", [
+    (FJ.odds_sports, FJ.ODDS_SPORTS_SQL),
+    (FJ.nba_teams, FJ.NBA_TEAMS_SQL),
+    (FJ.f1_laps, FJ.F1_LAPS_SQL),
+], ids=["odds_sports", "nba_teams", "f1_laps"])
+def test_feeds_match_sql(spark, tables, job, sql):
+    assert_same_rows(job(spark, tables), tables, sql)

@@ -2,7 +2,12 @@
 
 import pytest
 
+from edgeline.plans import analysis_jobs as AJ
+from edgeline.plans import cleaning_jobs as CJ
+from edgeline.plans import evaluation_jobs as EJ
 from edgeline.plans import market_jobs as MJ
+from edgeline.plans import monitoring_jobs as MO
+from edgeline.plans import profile_jobs as PJ
 from edgeline.plans import report_jobs as RJ
 from edgeline.plans import user_jobs as UJ
 from oracle import assert_same_rows
@@ -40,8 +45,6 @@ def test_matches_sql(spark, sf01, odd_dir, job, sql):
         assert_same_rows(job(spark, d), d, sql)
 
 
-from edgeline.plans import cleaning_jobs as CJ  # noqa: E402
-from edgeline.plans import profile_jobs as PJ  # noqa: E402
 
 CASES2 = [
     (CJ.clean_table, CJ.CLEAN_TABLE_SQL),
@@ -74,9 +77,6 @@ def test_cleaning_and_profiles_match_sql(spark, sf01, odd_dir, job, sql):
         assert_same_rows(job(spark, d), d, sql)
 
 
-from edgeline.plans import analysis_jobs as AJ  # noqa: E402
-from edgeline.plans import evaluation_jobs as EJ  # noqa: E402
-from edgeline.plans import monitoring_jobs as MO  # noqa: E402
 
 CASES3 = [
     (AJ.ts_decompose, AJ.TS_DECOMPOSE_SQL),

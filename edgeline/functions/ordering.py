@@ -216,3 +216,45 @@ def dense_codes(df: DataFrame, value_col: str, out: str = "code", sample_size: i
     ).join(offsets, "_bucket")
     codes = numbered.select(value_col, (F.col("_r") + F.col("_off")).cast("int").alias(out))
     return df.join(codes, value_col, "left")
+
+
+def percent_ranks(df: DataFrame, value_col: str, groupings: dict[str, Sequence[str]],
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Several tie-averaged percentile ranks of one value in one prefix-sum pass.
+
+    ``groupings`` maps each output column to its grouping columns (empty for
+    the whole table).  The value is stacked once per grouping, counted per
+    distinct (grouping, group, value), and ranked by a single bucketed prefix
+    sum; each output is then joined back on its group and value.
+    """
+    items = list(groupings.items())
+
+    def group_key(cols: Sequence[str]) -> Column:
+        return F.to_json(F.struct(*[F.col(c) for c in cols])) if cols else F.lit("")
+
+    stacked = F.array(*[F.struct(F.lit(i).alias("_w"), group_key(cols).alias("_g")) for i, (_, cols) in enumerate(items)])
+    base = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("_v"), F.explode(stacked).alias("_k"))
+    counts = base.select("_k._w", "_k._g", "_v").groupBy("_w", "_g", "_v").agg(F.count(F.lit(1)).alias("cnt"))
+    pref = prefix_counts(counts, ["_w", "_g"], "_v", "cnt", buckets)
+    ranked = pref.select("_w", "_g", "_v", ((F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("n")).alias("_rank"))
+    out = df
+    for i, (name, cols) in enumerate(items):
+        r = ranked.where(F.col("_w") == i).select(
+            F.col("_g").alias("_rg"), F.col("_v").alias("_rv"), F.col("_rank").alias(name))
+        out = out.withColumn("_gk", group_key(cols)).join(
+            r, (F.col(value_col) == F.col("_rv")) & (F.col("_gk") == F.col("_rg")), "left"
+        ).drop("_gk", "_rg", "_rv")
+    return out
+
+
+def column_percent_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_pct_rank",
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Tie-averaged percentile rank of each of ``cols`` within its own column, in one prefix-sum pass."""
+    counts = distinct_counts(to_long(df, cols), ["column_name"])
+    pref = prefix_counts(counts, ["column_name"], "value", "cnt", buckets)
+    ranked = pref.select("column_name", "value", ((F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("n")).alias("_rank"))
+    out = df
+    for c in cols:
+        r = ranked.where(F.col("column_name") == c).select(F.col("value").alias("_rv"), F.col("_rank").alias(f"{c}{suffix}"))
+        out = out.join(r, F.col(c).cast("double") == F.col("_rv"), "left").drop("_rv")
+    return out

@@ -8,7 +8,6 @@ aggregation), which can be saved and applied to later batches or streams.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeline.functions.columns import flag, safe_div, timestamp_columns
-from edgeline.functions.ordering import dense_codes, percent_rank_average
+from edgeline.functions.ordering import column_percent_ranks, dense_codes
 from edgeline.operators.cleaning import numeric_fields
 
 
@@ -68,10 +67,7 @@ def zscore_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def statistical_features(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Z-scores and tie-averaged percentile ranks of the first five numeric columns."""
     cols = list(cols) if cols is not None else first_numeric(df)
-    out = zscore_columns(df, cols)
-    for c in cols:
-        out = percent_rank_average(out, c, out=f"{c}_pct_rank")
-    return out
+    return column_percent_ranks(zscore_columns(df, cols), cols)
 
 
 def create_features(df: DataFrame) -> DataFrame:
@@ -103,16 +99,16 @@ class ScalerModel:
                 exprs[c] = (x - F.lit(sh)) / F.lit(sc)
         return df.withColumns(exprs)
 
-    def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "scaler.json"), "w") as fh:
-            json.dump({"kind": self.kind, "columns": self.columns, "shift": self.shift, "scale": self.scale}, fh)
+    def save(self, spark, path: str) -> None:
+        """Write the fitted parameters as a one-row JSON table on the shared file system."""
+        row = {"kind": self.kind, "columns": json.dumps(self.columns), "shift": json.dumps(self.shift),
+               "scale": json.dumps(self.scale)}
+        spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
 
     @classmethod
-    def load(cls, path: str) -> "ScalerModel":
-        with open(os.path.join(path, "scaler.json")) as fh:
-            d = json.load(fh)
-        return cls(d["kind"], d["columns"], d["shift"], d["scale"])
+    def load(cls, spark, path: str) -> "ScalerModel":
+        d = spark.read.json(path).first()
+        return cls(d["kind"], json.loads(d["columns"]), json.loads(d["shift"]), json.loads(d["scale"]))
 
 
 def fit_standard_scaler(df: DataFrame, cols: Sequence[str]) -> ScalerModel:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeline.functions.columns import clip, safe_div
-from edgeline.functions.ordering import exact_quantiles, percent_rank_average
+from edgeline.functions.ordering import exact_quantiles, percent_ranks
 
 LINE_KEY = ("game_id", "player_id")
 GAME_ORDER = ("game_date", "game_id")
@@ -155,8 +155,7 @@ def add_value_metrics(df: DataFrame, points: str = "fantasy_points", salary: str
 
 def add_ranks(df: DataFrame, value: str = "fantasy_points", group: str = "position") -> DataFrame:
     """``position_rank`` within the exact position text and ``overall_rank`` over everyone."""
-    out = percent_rank_average(df, value, by=[group], out="position_rank")
-    return percent_rank_average(out, value, by=[], out="overall_rank")
+    return percent_ranks(df, value, {"position_rank": [group], "overall_rank": []})
 
 
 def player_features(logs: DataFrame, players: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeline.operators import cleaning as C
 from edgeline.operators import generic as G
 from edgeline.operators.validation import CONTRACTS, validate
-from edgeline.sources.tables import store_path, table
+from edgeline.sources.tables import fresh_path, store_path, table
 
 PROFILE_COLUMNS = [
     "user_id", "username", "total_entries", "win_rate", "avg_entry_fee", "total_wagered", "total_won",
@@ -231,8 +231,7 @@ def scale_standard(spark: SparkSession, tables_dir: str, model_path: str | None
     """Standardised player stat columns; the fitted parameters are saved for later rows."""
     players = table(spark, tables_dir, "players")
     model = G.fit_standard_scaler(players, SCALED_COLUMNS)
-    if model_path:
-        model.save(model_path)
+    model.save(spark, model_path or fresh_path(spark, "scalers", "standard"))
     return model.transform(players).select("player_id", *SCALED_COLUMNS)
 
 
@@ -254,8 +253,7 @@ def scale_minmax(spark: SparkSession, tables_dir: str, model_path: str | None =
     """Player stat columns scaled to [0, 1]; the fitted bounds are saved for later rows."""
     players = table(spark, tables_dir, "players")
     model = G.fit_minmax_scaler(players, SCALED_COLUMNS)
-    if model_path:
-        model.save(model_path)
+    model.save(spark, model_path or fresh_path(spark, "scalers", "minmax"))
     return model.transform(players).select("player_id", *SCALED_COLUMNS)
 
 

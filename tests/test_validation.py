@@ -29,3 +29,15 @@ def test_one_hot_drops_first(spark, sf01):
     out = CJ.encode_one_hot(spark, sf01)
     assert "sport" not in out.columns and "contest_type" not in out.columns
     assert "sport_MLB" not in out.columns and "sport_NBA" in out.columns
+
+
+def test_scaler_round_trip_applies_to_later_rows(spark, sf001, tmp_path):
+    from edgeline.operators.generic import ScalerModel, fit_standard_scaler
+
+    players = spark.read.parquet(f"{sf001}/players.parquet")
+    model = fit_standard_scaler(players, ["points_avg", "salary"])
+    model.save(spark, str(tmp_path / "scaler"))
+    again = ScalerModel.load(spark, str(tmp_path / "scaler"))
+    a = model.transform(players).select("player_id", "points_avg", "salary").collect()
+    b = again.transform(players).select("player_id", "points_avg", "salary").collect()
+    assert a == b

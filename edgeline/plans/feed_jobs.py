@@ -325,3 +325,20 @@ SELECT session_key, driver_number, lap_number, TRY_CAST(rec->>'lap_duration' AS
 FROM k WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND lap_number IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY session_key, driver_number, lap_number ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
 """
+
+
+def f1_race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: how many drivers, laps, position samples, stints and weather readings were landed."""
+    payloads = _payloads(spark, tables_dir)
+    parts = {
+        "drivers": _latest(spark, tables_dir, "f1", "drivers", FD.F1_DRIVER, ["session_key", "driver_number"]),
+        "laps": f1_laps(spark, tables_dir),
+        "stints": f1_stints(spark, tables_dir),
+        "positions": f1_session_record_table(payloads, "position"),
+        "weather": f1_session_record_table(payloads, "weather"),
+    }
+    counts = None
+    for name, df in parts.items():
+        c = df.groupBy("session_key").agg(F.count(F.lit(1)).alias(name))
+        counts = c if counts is None else counts.join(c, "session_key", "full_outer")
+    return counts.select("session_key", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in parts])

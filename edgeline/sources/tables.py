@@ -38,6 +38,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared root; returns the checkpoint folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_root(spark) + "/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def store_path(spark: SparkSession, *parts: str) -> str:
     """A stable location under the shared root, e.g. a model or feature store."""
     return "/".join([shared_root(spark), "edgeline", *parts])

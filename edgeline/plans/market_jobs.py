@@ -124,3 +124,19 @@ SELECT count(*) AS markets, avg(ev_positive) AS ev_positive_share, avg(beat_clos
   avg(CAST(result AS DOUBLE)) AS win_rate
 FROM mf
 """
+
+
+def bet_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bet slips that cannot be evaluated, with the reason: missing or zero odds, missing or out-of-range estimate."""
+    _, rejects = M.split_valid_bets(table(spark, tables_dir, "bet_slips"))
+    return rejects.select("bet_id", "user_id", "market_id", "odds", "estimated_probability", "reason")
+
+
+BET_REJECTS_SQL = """
+SELECT bet_id, user_id, market_id, odds, estimated_probability,
+  CASE WHEN odds IS NULL THEN 'odds missing' WHEN odds = 0 THEN 'odds are zero'
+       WHEN estimated_probability IS NULL THEN 'probability missing'
+       ELSE 'probability outside [0, 1]' END AS reason
+FROM bet_slips
+WHERE odds IS NULL OR odds = 0 OR estimated_probability IS NULL OR estimated_probability < 0 OR estimated_probability > 1
+"""

@@ -17,6 +17,7 @@ CASES = [
     (MJ.bet_evaluation, MJ.BET_EVALUATION_SQL),
     (MJ.bet_sensitivity, MJ.BET_SENSITIVITY_SQL),
     (MJ.market_kpis, MJ.MARKET_KPIS_SQL),
+    (MJ.bet_rejects, MJ.BET_REJECTS_SQL),
     (UJ.user_engagement, UJ.USER_ENGAGEMENT_SQL),
     (UJ.user_financials, UJ.USER_FINANCIALS_SQL),
     (UJ.user_risk_rules, UJ.USER_RISK_RULES_SQL),

@@ -1,8 +1,9 @@
 """Hourly drift monitoring of entry scores against a fixed baseline, as a stream.
 
-The baseline decile edges are computed once from the batch table.  Each
-micro-batch keeps entries not seen before (anti-join against the entry-id
-ledger, so exact repeats and replays count once), adds its per-(hour, bin)
+The baseline decile edges are computed once from the batch table.  The
+stream drops repeated entry ids with stateful de-duplication (the seen ids
+are in the checkpointed state store, so repeats and replays count once).
+Each micro-batch adds its per-(hour, bin)
 counts as a batch-keyed partial, recomputes PSI for the hours it touched
 from all partials (late rows land in their own hour, whatever their
 arrival), and appends an alert for each touched hour that drifts.  State is
@@ -34,7 +35,6 @@ COUNT_SCHEMA = T.StructType([
     T.StructField("cnt", T.LongType()),
     T.StructField("batch", T.IntegerType()),
 ])
-IDS_SCHEMA = T.StructType([T.StructField("entry_id", T.LongType()), T.StructField("batch", T.IntegerType())])
 RESULT_SCHEMA = "window_start timestamp_ntz, n bigint, psi double, status string, drifted boolean"
 
 
@@ -71,9 +71,7 @@ def baseline_shares(spark: SparkSession, edges: list[float], reference: DataFram
 
 def monitor_batch(spark: SparkSession, out_root: str, edges: list[float], ref: list[float]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, out_root, "ids", IDS_SCHEMA).where(F.col("batch") != batch_id)
-        fresh = batch.dropDuplicates(["entry_id"]).join(seen.select("entry_id"), "entry_id", "left_anti").cache()
-        write_batch(fresh.select("entry_id"), out_root, "ids", batch_id)
+        fresh = batch.cache()
         scored = fresh.where(F.col("total_score").isNotNull())
         counts = scored.groupBy(
             hour_start(F.col("entry_time")).alias("window_start"),
@@ -103,7 +101,7 @@ def run_drift_monitor(spark: SparkSession, folder: str, out_root: str, checkpoin
     """Stream entries from ``cutoff`` on, maintain hourly bin counts and alerts; return PSI per hour."""
     ref = baseline_shares(spark, edges, reference)
     stream = table_stream(spark, folder, file_glob, ENTRY_SCHEMA).where(
-        F.col("entry_time") >= F.lit(cutoff).cast("timestamp_ntz"))
+        F.col("entry_time") >= F.lit(cutoff).cast("timestamp_ntz")).dropDuplicates(["entry_id"])
     run_to_completion(stream, monitor_batch(spark, out_root, edges, ref), checkpoint, "drift_monitor")
     counts = read_batches(spark, out_root, "counts", COUNT_SCHEMA)
     if not ref:

@@ -69,3 +69,42 @@ def test_bootstrap_within_contract_bounds(spark, sf001):
         assert abs(r.std_error - se) <= 0.15 * se
         assert abs(r.ci_low - (v.mean() - 1.96 * se)) <= 0.5 * r.std_error
         assert abs(r.ci_high - (v.mean() + 1.96 * se)) <= 0.5 * r.std_error
+
+
+def _stakes(d):
+    t = pq.read_table(os.path.join(d, "bet_slips.parquet")).to_pandas()
+    t = t[t.stake.notna()]
+    cut = np.datetime64("2026-01-01T00:00:00")
+    return t.loc[t.placed_at < cut, "stake"].to_numpy(), t.loc[t.placed_at >= cut, "stake"].to_numpy()
+
+
+def test_psi_matches_numpy(spark, sf01):
+    from edgeline.plans import monitoring_jobs as MO
+
+    ref, cur = _stakes(sf01)
+    edges = np.unique(np.quantile(ref, np.linspace(0, 1, 11)))
+
+    def shares(x):
+        idx = np.searchsorted(edges, x, side="right") - 1
+        idx[x == edges[-1]] = len(edges) - 2
+        inside = (x >= edges[0]) & (x <= edges[-1])
+        counts = np.bincount(idx[inside], minlength=len(edges) - 1)
+        return np.maximum(counts / len(x), 0.001)
+
+    r, c = shares(ref), shares(cur)
+    want = float(((c - r) * np.log(c / r)).sum())
+    row = MO.drift_psi(spark, sf01).first()
+    assert row.psi == pytest.approx(want, rel=1e-9)
+    assert row.n_reference == len(ref) and row.n_current == len(cur)
+
+
+def test_ks_statistic_matches_numpy(spark, sf01):
+    from edgeline.plans import monitoring_jobs as MO
+
+    ref, cur = _stakes(sf01)
+    grid = np.union1d(ref, cur)
+    f1 = np.searchsorted(np.sort(ref), grid, side="right") / len(ref)
+    f2 = np.searchsorted(np.sort(cur), grid, side="right") / len(cur)
+    row = MO.drift_ks(spark, sf01).first()
+    assert row.ks_stat == pytest.approx(float(np.abs(f1 - f2).max()), abs=1e-12)
+    assert 0 <= row.p_value <= 1

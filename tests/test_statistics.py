@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -108,3 +109,31 @@ def test_ks_statistic_matches_numpy(spark, sf01):
     row = MO.drift_ks(spark, sf01).first()
     assert row.ks_stat == pytest.approx(float(np.abs(f1 - f2).max()), abs=1e-12)
     assert 0 <= row.p_value <= 1
+
+
+def test_chi_square_matches_numpy(spark, sf01):
+    t = pq.read_table(os.path.join(sf01, "contests.parquet")).to_pandas().dropna(subset=["sport", "contest_type"])
+    obs = pd.crosstab(t.sport, t.contest_type).to_numpy(dtype=float)
+    exp = obs.sum(axis=1, keepdims=True) * obs.sum(axis=0, keepdims=True) / obs.sum()
+    dof = (obs.shape[0] - 1) * (obs.shape[1] - 1)
+    dev = np.abs(obs - exp)
+    if dof == 1:
+        dev = np.maximum(dev - 0.5, 0)
+    chi2 = float((dev ** 2 / exp).sum())
+    row = AJ.chi_square(spark, sf01).first()
+    assert row.chi2 == pytest.approx(chi2, rel=1e-9) and row.dof == dof
+    assert row.cramers_v == pytest.approx(np.sqrt(chi2 / (obs.sum() * (min(obs.shape) - 1))), rel=1e-9)
+    assert row.p_value == pytest.approx(D.chi2_upper(chi2, dof), rel=1e-9)
+
+
+def test_stationarity_matches_numpy(spark, sf01):
+    t = pq.read_table(os.path.join(sf01, "market_odds.parquet")).to_pandas()
+    got = {r.sport: r for r in AJ.ts_stationarity(spark, sf01).collect()}
+    for sport, g in t.groupby("sport"):
+        series = g.groupby(g["timestamp"].dt.date).size().sort_index().to_numpy(dtype=float)
+        half = len(series) // 2
+        a, b = series[:half], series[half:]
+        sp2 = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2)
+        tstat = (a.mean() - b.mean()) / np.sqrt(sp2 * (1 / len(a) + 1 / len(b)))
+        assert got[sport].t_stat == pytest.approx(tstat, rel=1e-9)
+        assert got[sport].variance_ratio == pytest.approx(a.var() / b.var(), rel=1e-9)

@@ -137,3 +137,47 @@ def test_stationarity_matches_numpy(spark, sf01):
         tstat = (a.mean() - b.mean()) / np.sqrt(sp2 * (1 / len(a) + 1 / len(b)))
         assert got[sport].t_stat == pytest.approx(tstat, rel=1e-9)
         assert got[sport].variance_ratio == pytest.approx(a.var() / b.var(), rel=1e-9)
+
+
+def _implied(o):
+    o = o.astype(float)
+    return np.where(o > 0, 100 / (o + 100), np.abs(o) / (np.abs(o) + 100))
+
+
+def test_ttest_paired_matches_numpy(spark, sf01):
+    t = pq.read_table(os.path.join(sf01, "market_odds.parquet")).to_pandas().dropna(subset=["opening_odds", "closing_odds"])
+    got = {r.sport: r for r in AJ.ttest_paired(spark, sf01).collect()}
+    for sport, g in t.groupby("sport"):
+        a, b = _implied(g.opening_odds.to_numpy()), _implied(g.closing_odds.to_numpy())
+        d = a - b
+        want = d.mean() / (d.std(ddof=1) / np.sqrt(len(d)))
+        assert got[sport].t_stat == pytest.approx(want, rel=1e-9)
+        assert got[sport].df == len(d) - 1
+
+
+def test_ab_test_matches_numpy(spark, sf01):
+    t = pq.read_table(os.path.join(sf01, "user_profiles.parquet")).to_pandas()
+    c = t.loc[(t.account_tier == "standard") & t.win_rate.notna(), "win_rate"].to_numpy()
+    x = t.loc[(t.account_tier == "premium") & t.win_rate.notna(), "win_rate"].to_numpy()
+    sp2 = ((len(c) - 1) * c.var(ddof=1) + (len(x) - 1) * x.var(ddof=1)) / (len(c) + len(x) - 2)
+    tstat = (x.mean() - c.mean()) / np.sqrt(sp2 * (1 / len(c) + 1 / len(x)))
+    row = AJ.ab_test(spark, sf01).first()
+    assert row.t_stat == pytest.approx(tstat, rel=1e-9)
+    assert row.lift == pytest.approx(x.mean() - c.mean(), rel=1e-9)
+    sig = row.p_value < 0.05
+    want = "Deploy treatment" if sig and row.lift > 0 else ("Keep control" if sig else "Gather more data")
+    assert row.recommendation == want
+
+
+def test_normality_uses_first_values_by_id(spark, sf01):
+    t = pq.read_table(os.path.join(sf01, "players.parquet")).to_pandas()
+    t = t[t.position.notna() & t.fantasy_points.notna()].sort_values("player_id")
+    got = {r.position: r for r in AJ.normality_shapiro(spark, sf01).collect()}
+    for pos, g in t.groupby("position"):
+        vals = g.fantasy_points.to_numpy()[:5000]
+        if len(vals) < 3:
+            assert pos not in got
+            continue
+        w, p = D.shapiro_wilk(vals)
+        assert got[pos].n == len(vals)
+        assert got[pos].w_stat == pytest.approx(w, rel=1e-12)

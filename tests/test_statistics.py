@@ -141,7 +141,8 @@ def test_stationarity_matches_numpy(spark, sf01):
 
 def _implied(o):
     o = o.astype(float)
-    return np.where(o > 0, 100 / (o + 100), np.abs(o) / (np.abs(o) + 100))
+    with np.errstate(divide="ignore"):
+        return np.where(o > 0, 100 / (o + 100), np.abs(o) / (np.abs(o) + 100))
 
 
 def test_ttest_paired_matches_numpy(spark, sf01):

@@ -342,3 +342,26 @@ def f1_race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         c = df.groupBy("session_key").agg(F.count(F.lit(1)).alias(name))
         counts = c if counts is None else counts.join(c, "session_key", "full_outer")
     return counts.select("session_key", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in parts])
+
+NBA_GAMES_SQL = f"""
+WITH {_landed_records_sql("nba", "games", "$.data")}
+SELECT TRY_CAST(rec->>'id' AS BIGINT) AS game_id, rec->>'date' AS date, TRY_CAST(rec->>'season' AS INTEGER) AS season,
+  rec->>'status' AS status, TRY_CAST(rec->>'period' AS INTEGER) AS period, rec->>'time' AS time,
+  rec->'home_team'->>'full_name' AS home_team, TRY_CAST(rec->>'home_team_score' AS INTEGER) AS home_score,
+  rec->'visitor_team'->>'full_name' AS visitor_team, TRY_CAST(rec->>'visitor_team_score' AS INTEGER) AS visitor_score,
+  TRY_CAST(rec->>'postseason' AS BOOLEAN) AS postseason
+FROM recs WHERE TRY_CAST(rec->>'id' AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(rec->>'id' AS BIGINT) ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
+"""
+
+CRICKET_SERIES_SQL = f"""
+WITH {_landed_records_sql("cricket", "series", "$.data").replace("WHERE json_valid(body)", "WHERE json_valid(body) AND body->>'status' = 'success'")}
+SELECT rec->>'id' AS series_id, rec->>'name' AS name, rec->>'startDate' AS start_date, rec->>'endDate' AS end_date,
+  CAST(coalesce(TRY_CAST(rec->>'odi' AS INTEGER), 0) AS INTEGER) AS odi,
+  CAST(coalesce(TRY_CAST(rec->>'t20' AS INTEGER), 0) AS INTEGER) AS t20,
+  CAST(coalesce(TRY_CAST(rec->>'test' AS INTEGER), 0) AS INTEGER) AS test,
+  CAST(coalesce(TRY_CAST(rec->>'squads' AS INTEGER), 0) AS INTEGER) AS squads,
+  CAST(coalesce(TRY_CAST(rec->>'matches' AS INTEGER), 0) AS INTEGER) AS matches
+FROM recs WHERE rec->>'id' IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY rec->>'id' ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1
+"""

@@ -144,6 +144,8 @@ def test_event_scores(spark, tables):
     (FJ.odds_sports, FJ.ODDS_SPORTS_SQL),
     (FJ.nba_teams, FJ.NBA_TEAMS_SQL),
     (FJ.f1_laps, FJ.F1_LAPS_SQL),
-], ids=["odds_sports", "nba_teams", "f1_laps"])
+    (FJ.nba_games, FJ.NBA_GAMES_SQL),
+    (FJ.cricket_series, FJ.CRICKET_SERIES_SQL),
+], ids=["odds_sports", "nba_teams", "f1_laps", "nba_games", "cricket_series"])
 def test_feeds_match_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), tables, sql)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +34,49 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def text_slices(column: pa.Array, size: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
-    """A string column as lists of UTF-8 texts of about ``size`` bytes each, with the row each list starts at."""
-    texts: list[bytes] = []
-    start = used = 0
-    for i, text in enumerate(column.cast(pa.large_binary())):
-        texts.append(text.as_py() or b"")
-        used += len(texts[-1])
-        if used >= size:
-            yield start, texts
-            texts, start, used = [], i + 1, 0
-    if texts:
-        yield start, texts
+def text_slices(column: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, pa.Array]]:
+    """A string column in slices of about ``size`` bytes, with the row each starts at; nulls become empty texts."""
+    column = pc.fill_null(column, "")
+    upto = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(column):
+        stop = int(np.searchsorted(upto, size + (upto[start - 1] if start else 0))) + 1
+        yield start, column[start:stop]
+        start = stop
+
+
+def as_bytes(column: pa.Array) -> list[bytes]:
+    return column.cast(pa.binary()).to_pylist()
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words between ASCII white space, and for each text where its words end."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    chosen = coded.indices.to_numpy()
+    there = np.fromiter(map(bool, distinct), bool, len(distinct))[chosen]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[chosen[there]]
+    ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
+    return hashes, np.concatenate([[0], np.cumsum(there)])[ends]
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit integers spread evenly over their range."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
+def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words and the text each is from. A shorter text has one run of all its words."""
+    hashes, ends = word_hashes(texts)
+    begins = np.concatenate([[0], ends[:-1]])
+    sizes = np.maximum(ends - begins - length + 1, (ends > begins).astype(np.int64))
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = begins[owner] + np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+    total = np.zeros(len(owner), np.uint64)
+    padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
+    for i in range(length):
+        total = mixed(total * np.uint64(3) + np.where(at + i < ends[owner], padded[at + i], np.uint64(i)))
+    return total, owner

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeline.llm.common import stored, text_slices, whole_text
-from edgeline.llm.tokens import WordEncoder
+from edgeline.llm.tokens import word_encoder
 from edgeline.sources.tables import fresh_path, table
 
 MAGIC = b"DACTOKS1"
@@ -128,12 +128,11 @@ def segments(data: bytes) -> Iterator[Segment]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, place = WordEncoder(tokenizer), TaskContext.get().partitionId() << 32
-    end = np.array([end_id], dtype="<u4").tobytes()
+    encoder, place = word_encoder(tokenizer), TaskContext.get().partitionId() << 32
     for batch in batches:
         doc_ids = batch.column(0).to_pylist()
         for first, texts in text_slices(batch.column(1), 8_000_000):
-            ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode(texts)]
+            ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts)]
             yield pa.RecordBatch.from_arrays([pa.array([encode_segment(place, doc_ids[first : first + len(ids)], ids)], pa.binary())], ["segment"])
             place += 1
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeline.llm.common import stored, text_slices, whole_text
+from edgeline.llm.common import as_bytes, stored, text_slices, whole_text
 from edgeline.sources.tables import table
 
 WHITE_SPACE = re.compile(rb"[ \t-\r]+")
@@ -38,7 +38,7 @@ def _recipes(batches: Iterator[pa.RecordBatch], mean: int) -> Iterator[pa.Record
     for batch in batches:
         for first, texts in text_slices(batch.column(1)):
             whole, chunks = [], []
-            for text in texts:
+            for text in as_bytes(texts):
                 text = WHITE_SPACE.sub(b" ", text)
                 ends = cuts(text, mean)
                 whole.append(hashlib.sha256(text).hexdigest())

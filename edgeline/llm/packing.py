@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeline.llm.common import text_slices, whole_text
-from edgeline.llm.tokens import WordEncoder
+from edgeline.llm.tokens import word_encoder
 from edgeline.sources.tables import table
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -104,7 +104,7 @@ class Packer:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int, pool: int) -> Iterator[pa.RecordBatch]:
-    encoder, packer = WordEncoder(tokenizer), Packer(capacity, TaskContext.get().partitionId() << 33)
+    encoder, packer = word_encoder(tokenizer), Packer(capacity, TaskContext.get().partitionId() << 33)
     names = [x.split()[0] for x in PIECES.split(", ")]
     types = [pa.binary() if n == "ids" else pa.int64() for n in names]
 
@@ -112,12 +112,11 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_
         if made := packer.flush(keep):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), types)], names)
 
-    end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         doc_ids = batch.column(0).to_pylist()
         for first, texts in text_slices(batch.column(1)):
             for doc_id, ids in zip(doc_ids[first:], encoder.encode(texts)):
-                packer.add(doc_id, np.frombuffer(ids + end, dtype="<u4"))
+                packer.add(doc_id, np.append(ids, np.uint32(end_id)))
             yield from rows(pool)
     yield from rows(0)
 

@@ -11,9 +11,8 @@ import hashlib
 import mmap
 import os
 import tempfile
-from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeline.llm.common import text_slices, whole_text
-from edgeline.llm.tokens import WordEncoder, packed_ids
+from edgeline.llm.tokens import WordEncoder, word_encoder
 from edgeline.sources.tables import table
 
 
@@ -117,48 +116,40 @@ class Lexicon:
         return [self.data[i:j] if ok else None for ok, i, j in zip(found.tolist(), a, b)]
 
 
-def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, held: int) -> Iterator[pa.RecordBatch]:
-    encoder, counts = WordEncoder(tokenizer), Counter()
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    encoder = word_encoder(tokenizer)
     for batch in batches:
-        for _, texts in text_slices(batch.column(0)):
-            for text in texts:
-                counts.update(encoder.words(text))
-            if len(counts) > held:
-                yield rows()
-                counts.clear()
-    yield rows()
+        for _, texts in text_slices(batch.column(0), 32_000_000):
+            counts = encoder.words(texts).flatten().value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], ["word", "n"])
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str, size: int = 100_000, longest: int = 64) -> bytes:
     """Compile the ``size`` most frequent words of all documents, of at most ``longest`` bytes, with their ids."""
-    counts = docs.select(whole_text().alias("text")).mapInArrow(partial(_count, tokenizer=tokenizer, held=400_000), "word binary, n long")
-    frequent = counts.where(F.length("word") <= longest).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    words = [bytes(r.word) for r in frequent.select("word").toLocalIterator()]
-    return compile_lexicon(dict(zip(words, packed_ids(WordEncoder(tokenizer).tokenizer, [w.decode() for w in words]))) if words else {})
+    counts = docs.select(whole_text().alias("text")).mapInArrow(partial(_count, tokenizer=tokenizer), "word string, n long")
+    frequent = counts.where(F.octet_length("word").between(1, longest)).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    encoder = word_encoder(tokenizer)
+    words = encoder.spelled([r.word for r in frequent.select("word").toLocalIterator()])
+    return compile_lexicon({w.encode(): ids for w, ids in zip(words, encoder.merge(words)) if w})
 
 
 class LexiconEncoder(WordEncoder):
-    """Encodes through the lexicon first; of the other words, it keeps those met last."""
+    """Encodes through the lexicon; only words that it lacks are merged, and those met last are kept."""
 
-    def __init__(self, tokenizer: str, lexicon: bytes, limit: int = 400_000):
+    def __init__(self, tokenizer: str, lexicon: bytes, limit: int = 1_000_000):
         super().__init__(tokenizer, limit)
         self.lexicon = Lexicon(lexicon)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [self.words(t) for t in texts]
-        distinct = list(set().union(*words))
-        ids = dict(zip(distinct, self.lexicon.find(distinct)))
-        rare = [w for w, x in ids.items() if x is None]
-        new = [w for w in rare if w not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, rare
-        self.known.update(zip(new, packed_ids(self.tokenizer, [w.decode() for w in new])))
-        ids.update((w, self.known[w]) for w in rare)
-        return [b"".join(map(ids.__getitem__, w)) for w in words]
+    def lookup(self, words: list[str]) -> list[bytes]:
+        ids = self.lexicon.find([w.encode() for w in words])
+        rare = iter(super().lookup([w for w, x in zip(words, ids) if x is None]))
+        return [next(rare) if x is None else x for x in ids]
+
+
+@lru_cache(1)
+def lexicon_encoder(tokenizer: str, lexicon) -> LexiconEncoder:
+    """This process's encoder for a broadcast lexicon."""
+    return LexiconEncoder(tokenizer, lexicon.value)
 
 
 class Decoder:
@@ -177,13 +168,13 @@ class Decoder:
 
 
 def _code(batches: Iterator[pa.RecordBatch], tokenizer: str, lexicon) -> Iterator[pa.RecordBatch]:
-    encoder = LexiconEncoder(tokenizer, lexicon.value)
+    encoder = lexicon_encoder(tokenizer, lexicon)
     decoder = Decoder(encoder.tokenizer)
     for batch in batches:
         for first, texts in text_slices(batch.column(1)):
             packed = encoder.encode(texts)
-            decoded = [decoder.decode(np.frombuffer(ids, "<u4").tolist()) for ids in packed]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+            decoded = [decoder.decode(ids.tolist()) for ids in packed]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array([x.tobytes() for x in packed], pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
 
 def _digest(batches: Iterator[pa.RecordBatch], tokenizer: str, lexicon) -> Iterator[pa.RecordBatch]:

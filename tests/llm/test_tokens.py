@@ -8,6 +8,7 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edgeline.llm import direct_codes, packing, tokens, word_lexicon
@@ -37,7 +38,10 @@ def test_ids_by_words_are_the_librarys(path):
     texts = [t or "" for t in TEXTS]
     pick = random.Random(5)
     texts += ["".join(pick.choices(["a", "B", " ", " ", "\n", "\t", " ", "　", "'s", "12", ".", "é", "́", "\x1c"], k=30)) for _ in range(3000)]
-    got = tokens.WordEncoder(path, limit=500).encode([t.encode() for t in texts])
+    texts += ["".join(pick.choices(["The", "ÉTÉ", " ", " ", "\n", ",", ".", "'", "ß", "-", "9"], k=12)) for _ in range(3000)]
+    encoder = tokens.WordEncoder(path, limit=500)
+    got = [x.tobytes() for part in (texts[:50], texts[50:]) for x in encoder.encode(pa.array(part))]
+    assert encoder.plain
     want = [np.array(x.ids, "<u4").tobytes() for x in load_tokenizer(path).encode_batch(texts, add_special_tokens=False)]
     assert [t for t, a, b in zip(texts, got, want) if a != b] == []
 

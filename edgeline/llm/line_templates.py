@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeline.llm.common import stored, whole_text
+from edgeline.llm.common import let, stored, whole_text
 from edgeline.sources.tables import table
 
 FIELD = "<*>"
@@ -19,7 +19,7 @@ FIELD = "<*>"
 def tokens(line: Column) -> Column:
     """The line's tokens, those with digits replaced by a field mark."""
     split = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    return F.transform(split, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+    return F.when(line.rlike("[0-9]"), F.transform(split, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))).otherwise(split)
 
 
 def leaf(found: Column, depth: int) -> Column:
@@ -27,14 +27,17 @@ def leaf(found: Column, depth: int) -> Column:
     return F.when(F.size(found) > 0, F.xxhash64(F.size(found), F.slice(found, 1, depth)))
 
 
-def recurring_lines(lines: DataFrame, documents: int, depth: int, constant: float) -> DataFrame:
-    """The masked lines that match a recurring template: hash ``line``, and ``template``.
+def recurring_lines(places: DataFrame, texts: DataFrame, documents: int, depth: int, constant: float) -> DataFrame:
+    """The lines that match a recurring template: hash ``line``, and ``template``.
 
-    ``lines``: ``leaf``, ``masked`` (tokens) and ``n``, the number of documents that have the line.
+    ``places`` has hashes of all lines: ``leaf``, ``line`` (tokens) and ``raw`` (the text), with their documents. Only the lines
+    of leaves that enough documents reach are then looked up in ``texts`` (``raw``, ``text``).
     """
-    full = lines.groupBy("leaf").agg(F.sum("n").alias("all")).where(F.col("all") >= documents).select("leaf")
-    kept = lines.join(full, "leaf").select("leaf", F.xxhash64("masked").alias("line"), "masked", "n")
-    kept = stored(kept, "leaf_lines")
+    once = places.groupBy("leaf", "line", "id", "hash").agg(F.min("raw").alias("raw"))
+    counted = once.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("raw").alias("raw"))
+    full = counted.groupBy("leaf").agg(F.sum("n").alias("all")).where(F.col("all") >= documents).select("leaf")
+    found = texts.join(counted.join(full, "leaf"), "raw").dropDuplicates(["leaf", "line"])
+    kept = stored(found.select("leaf", "line", "n", tokens(F.col("text")).alias("masked")), "leaf_lines")
     placed = kept.select("leaf", "line", "n", F.posexplode("masked").alias("at", "token"))
     common = placed.groupBy("leaf", "at", "token").agg(F.sum("n").alias("have")).where((F.col("have") >= documents) & (F.col("token") != FIELD)).drop("have")
     named = placed.join(common.withColumn("same", F.lit(True)), ["leaf", "at", "token"], "left")
@@ -53,19 +56,18 @@ def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3
     ``n_chars``. All documents stay, those left empty too; null texts stay null. Repeated rows count each, and are treated alike.
     Lines without tokens are never dropped.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"), F.split(whole_text(), "\n").alias("lines"))
-    masked = keyed.select("id", "hash", F.posexplode("lines").alias("at", "text")).select("id", "hash", "at", tokens(F.col("text")).alias("masked"))
-    once = F.array_distinct(F.transform("lines", tokens))
-    counted = keyed.select(F.explode(once).alias("masked")).where(F.size("masked") > 0).groupBy("masked").agg(F.count("*").alias("n"))
-    lines = counted.select(leaf(F.col("masked"), depth).alias("leaf"), "masked", "n")
-    recurring = stored(recurring_lines(lines, documents, depth, constant), "recurring_lines")
-    places = masked.select("id", "hash", "at", F.xxhash64("masked").alias("line")).join(recurring, "line").select("template", "id", "hash", "at")
-    places = stored(places.distinct(), "recurring_places")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"))
+    lines = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "text"))
+    hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line")))
+    places = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), hashes.alias("h")).select("id", "hash", "at", "raw", "h.*")
+    places = stored(places, "line_places").where("leaf is not null")
+    recurring = recurring_lines(places, lines.select(F.xxhash64("text").alias("raw"), "text"), documents, depth, constant)
+    places = stored(places.select("id", "hash", "at", "line").join(recurring, "line").select("template", "id", "hash", "at").distinct(), "recurring_places")
     place = F.struct(F.col("id").isNull().alias("unknown"), "id", "hash", "at")
     first = places.groupBy("template").agg(F.min(place).alias("first"))
     dropped = places.join(first, "template").where(place != F.col("first"))
     dropped = dropped.groupBy(F.col("id").alias("of"), F.col("hash").alias("of_hash")).agg(F.collect_set("at").alias("drop"))
-    joined = keyed.drop("lines").join(dropped, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash")), "left")
+    joined = keyed.join(dropped, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash")), "left")
     left = F.array_join(F.filter(F.split(F.col("row.text"), "\n"), lambda _, i: ~F.array_contains("drop", i)), "\n")
     changed = joined.select("row", F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(left).alias("left"))
     return changed.select(*(F.col("left").alias(c) if c == "text" else F.length("left").cast("long").alias(c) if c == "n_chars" else F.col("row")[c].alias(c) for c in docs.columns))

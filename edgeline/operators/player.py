@@ -130,7 +130,7 @@ def add_value_metrics(df: DataFrame, points: str = "fantasy_points", salary: str
     pool = with_ppd.agg(
         F.avg("points_per_dollar").alias("_ppd_mean"), F.stddev_samp("points_per_dollar").alias("_ppd_sd")
     )
-    median = exact_quantiles(df, [salary], [0.5], names=["_salary_median"]).select("_salary_median")
+    median = exact_quantiles(df, [salary], [0.5], names=["_salary_median"]).agg(F.max("_salary_median").alias("_salary_median"))  # one row, also without salaries
     m = F.col("_salary_median")
     sal = F.col(salary).cast("double")
     tier = (

@@ -68,7 +68,7 @@ def add_risk_rules(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         out = add_financials(out)
     if "entries_per_day" not in out.columns:
         out = add_engagement(out, as_of)
-    p90 = exact_quantiles(out, ["total_wagered"], [0.9], names=["_wager_p90"]).select("_wager_p90")
+    p90 = exact_quantiles(out, ["total_wagered"], [0.9], names=["_wager_p90"]).agg(F.max("_wager_p90").alias("_wager_p90"))  # one row, also without wagers
     wr, roi, epd = F.col("win_rate"), F.col("roi"), F.col("entries_per_day")
     score = (
         F.when(wr > 0.65, 2).when(wr > 0.55, 1).otherwise(0)

@@ -175,7 +175,7 @@ def cricket_players(spark: SparkSession, tables_dir: str, search: str = "ka") ->
     out = _latest(spark, tables_dir, "cricket", "players_search", FD.CRICKET_PLAYER, ["id"], FD.SUCCESS)
     res = out.select(F.col("id").alias("player_id"), "rec.name", "rec.country")
     if search:
-        res = res.where(F.lower(F.col("name")).contains(search.lower()))
+        res = res.where(F.lower(F.upper("name")).contains(search.upper().lower()))
     return res
 
 

@@ -12,10 +12,13 @@ import datetime as dt
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgeline.sources.tables import is_missing
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("manifest_id", T.LongType()),
     T.StructField("feature_set", T.StringType()),
@@ -31,6 +34,8 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 _MASK60 = (1 << 60) - 1
+#: JSON text keeps milliseconds only, unless told otherwise.
+MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def content_checksum(df: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def content_checksum(df: DataFrame) -> DataFrame:
     Row order and partitioning do not change the sums; repeating a row adds
     its hash once more.
     """
-    digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), MICROSECONDS))
     part = lambda start: F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(38,0)")
     sums = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -64,7 +69,9 @@ def manifest_path(root: str) -> str:
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 

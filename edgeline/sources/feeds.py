@@ -80,7 +80,7 @@ def latest(recs: DataFrame, key: Sequence[Column | str], names: Sequence[str]) -
 def iso_to_utc(text: Column) -> Column:
     """An ISO-8601 time with an optional offset or ``Z`` as zone-less UTC wall-clock time."""
     local = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)", 1)
-    wall = F.to_timestamp_ntz(F.regexp_replace(local, "T", " "))
+    wall = F.regexp_replace(local, "T", " ").try_cast("timestamp_ntz")
     sign = F.regexp_extract(text, r"([+-])(\d{2}):?(\d{2})$", 1)
     hh = F.regexp_extract(text, r"([+-])(\d{2}):?(\d{2})$", 2)
     mm = F.regexp_extract(text, r"([+-])(\d{2}):?(\d{2})$", 3)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,19 +25,26 @@ def load_tables(spark: SparkSession, tables_dir: str, names: list[str], register
     return out
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, a session-local folder is used, which only suits
-    single-machine runs.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A session on one machine gets a temporary folder when neither is set; on
+    a cluster that is an error, as executors wouldn't share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = os.path.join(os.getcwd(), "edgeline-work")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="edgeline-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

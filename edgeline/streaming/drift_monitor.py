@@ -97,10 +97,10 @@ def monitor_batch(spark: SparkSession, out_root: str, edges: list[float], ref: l
 
 
 def run_drift_monitor(spark: SparkSession, folder: str, out_root: str, checkpoint: str, edges: list[float],
-                      reference: DataFrame, cutoff: str, file_glob: str = "user_entries.parquet") -> DataFrame:
+                      reference: DataFrame, cutoff: str, file: str = "user_entries.parquet") -> DataFrame:
     """Stream entries from ``cutoff`` on, maintain hourly bin counts and alerts; return PSI per hour."""
     ref = baseline_shares(spark, edges, reference)
-    stream = table_stream(spark, folder, file_glob, ENTRY_SCHEMA).where(
+    stream = table_stream(spark, f"{folder}/{file}", ENTRY_SCHEMA).where(
         F.col("entry_time") >= F.lit(cutoff).cast("timestamp_ntz")).dropDuplicates(["entry_id"])
     run_to_completion(stream, monitor_batch(spark, out_root, edges, ref), checkpoint, "drift_monitor")
     counts = read_batches(spark, out_root, "counts", COUNT_SCHEMA)

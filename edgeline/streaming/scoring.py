@@ -35,9 +35,9 @@ SCORE_SCHEMA = T.StructType([
 
 
 def run_stream_scoring(spark: SparkSession, folder: str, out_root: str, checkpoint: str, score_batch,
-                       file_glob: str = "market_odds.parquet") -> DataFrame:
+                       file: str = "market_odds.parquet") -> DataFrame:
     """Score every landed market row with ``score_batch(df) -> scores`` and return the written scores."""
-    stream = table_stream(spark, folder, file_glob, MARKET_SCHEMA)
+    stream = table_stream(spark, f"{folder}/{file}", MARKET_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(score_batch(batch).select(*SCORE_SCHEMA.fieldNames()), out_root, "scores", batch_id)

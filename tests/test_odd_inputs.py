@@ -41,6 +41,9 @@ def test_stream_reads_a_folder_and_files_that_come_later(spark):
         run_to_completion(table_stream(spark, f"{root}/in.parquet", schema), handle, f"{root}/checkpoint", f"test_{upto}")
     assert read_batches(spark, root, "out", schema).count() == 10
     assert read_batches(spark, root, "nothing", schema).count() == 0
+    file = next(f for f in spark.read.parquet(f"{root}/in.parquet").inputFiles())
+    run_to_completion(table_stream(spark, file, schema), lambda batch, _: write_batch(batch, root, "single", 0), f"{root}/single_checkpoint", "test_single")
+    assert read_batches(spark, root, "single", schema).count() in (3, 7)
 
 
 @pytest.mark.parametrize("length", [2, 300])

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from edgeline.llm.common import mixed
 from edgeline.llm.near_copies import near_copies, near_copy_classes, signatures, without_near_copies
 
 
@@ -65,7 +66,7 @@ def test_signatures_estimate_probability_jaccard():
     a = {i: 1 + i % 3 for i in range(60)}
     b = {i: 1 + i % 2 for i in range(20, 90)}
     exact = sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in a.keys() | b.keys()) for i in a.keys() & b.keys())
-    items = np.array([i for x in (a, b) for i, w in x.items() for _ in range(w)], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    items = mixed(np.array([i + 1 for x in (a, b) for i, w in x.items() for _ in range(w)], np.uint64))  # hashes, as shingles are
     owner = np.repeat([0, 1], [sum(a.values()), sum(b.values())])
     one, two = signatures(items, owner, 2, 4000)
     assert abs((one == two).mean() - exact) < 0.04

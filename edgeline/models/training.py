@@ -20,13 +20,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeline.functions.ordering import prefix_counts
+from edgeline.sources.tables import ensure_checkpoint_dir
 
 PLAYER_FEATURES = [
     "games_played", "points_avg", "assists_avg", "rebounds_avg", "steals_avg", "blocks_avg", "turnovers_avg",
@@ -38,6 +39,7 @@ MARKET_RAW = ["opening_line", "closing_line", "opening_odds", "closing_odds", "m
 RISK_LEVELS = ["low", "medium", "high"]
 SEED = 42
 PARALLEL_FITS = 5
+ROWS_PER_PARTITION = 50_000
 
 
 def risk_class(score: Column) -> Column:
@@ -75,27 +77,32 @@ def assign_folds(df: DataFrame, key: str, k: int = 5, seed: int = SEED, stratify
     return joined.withColumn("fold", F.pmod(F.col("below") + tie, F.lit(k)).cast("int")).drop("_h", "below", "_w")
 
 
+def cached_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` cached in as many partitions as their number asks for.
+
+    Boosting runs several jobs for each of its rounds, so many near-empty partitions would cost more than the work.
+    The trees' running predictions are checkpointed to the shared folder, which keeps their lineage short.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.coalesce(rows.count() // ROWS_PER_PARTITION + 1).cache()
+
+
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
 def player_estimator(trees: int = 200, rate: float = 0.05, depth: int = 4, seed: int = SEED) -> Pipeline:
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed)
+    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed,
+                       cacheNodeIds=True)
     return Pipeline(stages=[assembler(PLAYER_FEATURES), gbt])
 
 
 def risk_estimator(trees: int = 200, depth: int = 8, seed: int = SEED) -> Pipeline:
-    rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed)
+    rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
+                                cacheNodeIds=True)
     return Pipeline(stages=[assembler(RISK_FEATURES), rf])
 
 
-def market_base(trees: int = 200, rate: float = 0.05, depth: int = 4, seed: int = SEED) -> Pipeline:
-    encode = StringIndexer(inputCol="market_type", outputCol="market_type_enc", stringOrderType="alphabetAsc",
-                           handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed)
-    return Pipeline(stages=[encode, assembler(MARKET_FEATURES), gbt])
-
-
 def player_rows(players: DataFrame) -> DataFrame:
     return players.dropna(subset=[*PLAYER_FEATURES, "fantasy_points"]).withColumn(
         "label", F.col("fantasy_points").cast("double"))
@@ -127,58 +134,40 @@ def classification_scores(pred: DataFrame, label: str = "label", prediction: str
     return {"accuracy": r["accuracy"], "f1_weighted": r["f1"], "n": r["n"]}
 
 
-class CalibratedMarketModel:
-    """Five boosted classifiers, each with an isotonic map fitted on its held-out fold."""
-
-    def __init__(self, folds: list[tuple[PipelineModel, object]]):
-        self.folds = folds
-
-    def transform(self, df: DataFrame, out: str = "probability_1") -> DataFrame:
-        data = df.withColumn("_rowid", F.monotonically_increasing_id()) if "_rowid" not in df.columns else df
-        cols = []
-        for i, (base, iso) in enumerate(self.folds):
-            raw = base.transform(data).withColumn("raw_p", vector_to_array("probability")[1])
-            cal = iso.transform(raw.withColumnRenamed("prediction", "_base_prediction"))
-            cols.append(cal.select("_rowid", F.col("prediction").alias(f"_p{i}")))
-        joined = data
-        for c in cols:
-            joined = joined.join(c, "_rowid", "left")
-        mean = sum(F.col(f"_p{i}") for i in range(len(self.folds))) / float(len(self.folds))
-        return joined.withColumn(out, mean).drop(*[f"_p{i}" for i in range(len(self.folds))])
-
-    def save(self, path: str) -> None:
-        for i, (base, iso) in enumerate(self.folds):
-            base.write().overwrite().save(f"{path}/fold{i}/base")
-            iso.write().overwrite().save(f"{path}/fold{i}/isotonic")
-
-    @classmethod
-    def load(cls, path: str, folds: int = 5) -> "CalibratedMarketModel":
-        from pyspark.ml.regression import IsotonicRegressionModel
-
-        return cls([(PipelineModel.load(f"{path}/fold{i}/base"), IsotonicRegressionModel.load(f"{path}/fold{i}/isotonic"))
-                    for i in range(folds)])
-
-
 def fit_calibrated_market(train: DataFrame, folds: int = 5, seed: int = SEED, key: str = "market_id",
-                          **params) -> CalibratedMarketModel:
-    tagged = assign_folds(train, key, folds, seed, stratify="label").cache()
+                          trees: int = 200, rate: float = 0.05, depth: int = 4) -> PipelineModel:
+    """One pipeline from raw market rows to ``probability_1``, the mean of all folds' calibrated probabilities.
 
-    def one(i: int):
-        base = market_base(seed=seed, **params).fit(tagged.where(F.col("fold") != i))
-        held = base.transform(tagged.where(F.col("fold") == i)).withColumn("raw_p", vector_to_array("probability")[1])
-        iso = IsotonicRegression(featuresCol="raw_p", labelCol="label", predictionCol="prediction").fit(
-            held.select("raw_p", "label"))
-        return base, iso
+    All folds share one encoder of market types, fitted on every training row, so a rare type has one code
+    everywhere.  Each fold writes its own columns; scoring therefore needs no join.
+    """
+    encoder = StringIndexer(inputCol="market_type", outputCol="market_type_enc", stringOrderType="alphabetAsc",
+                            handleInvalid="keep").fit(train)
+    vectors = assembler(MARKET_FEATURES)
+    tagged = cached_rows(assign_folds(vectors.transform(encoder.transform(train)), key, folds, seed, stratify="label")
+                         .select("features", "label", "fold"))
+
+    def one(i: int) -> list:
+        gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth,
+                            seed=seed, cacheNodeIds=True, predictionCol=f"class_{i}")
+        gbt = gbt.setRawPredictionCol(f"raw_{i}").setProbabilityCol(f"fold_probability_{i}")
+        base = gbt.fit(tagged.where(F.col("fold") != i))
+        held = base.transform(tagged.where(F.col("fold") == i))
+        isotonic = IsotonicRegression(featuresCol=f"fold_probability_{i}", featureIndex=1, labelCol="label",
+                                      predictionCol=f"calibrated_{i}")
+        return [base, isotonic.fit(held)]
 
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        fitted = list(pool.map(one, range(folds)))
+        fitted = [stage for pair in pool.map(one, range(folds)) for stage in pair]
     tagged.unpersist()
-    return CalibratedMarketModel(fitted)
+    total = " + ".join(f"calibrated_{i}" for i in range(folds))
+    mean = SQLTransformer(statement=f"SELECT *, ({total}) / {folds} AS probability_1 FROM __THIS__")
+    return PipelineModel([encoder, vectors, *fitted, mean])
 
 
 def cross_validate(rows: DataFrame, estimator_fn, key: str, kind: str, folds: int = 5, seed: int = SEED) -> list[dict]:
     """Per-fold scores of models fitted on the other folds; stratified for classifiers."""
-    tagged = assign_folds(rows, key, folds, seed, stratify="label" if kind == "classifier" else None).cache()
+    tagged = cached_rows(assign_folds(rows, key, folds, seed, stratify="label" if kind == "classifier" else None))
 
     def one(i: int) -> dict:
         model = estimator_fn().fit(tagged.where(F.col("fold") != i))

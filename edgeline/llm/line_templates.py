@@ -2,7 +2,7 @@
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens, then by the leading ones. Within a leaf, a
 token that enough documents have at its place is part of the template; anything else there, and every token with a digit,
-is a variable field. Templates that recur in enough documents are boilerplate.
+is a variable field. Templates that recur in enough documents are boilerplate. Near copies of a document count once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeline.llm.common import let, stored, whole_text
+from edgeline.llm.near_copies import near_copies, text_key
 from edgeline.sources.tables import table
 
 FIELD = "<*>"
@@ -27,47 +28,59 @@ def leaf(found: Column, depth: int) -> Column:
     return F.when(F.size(found) > 0, F.xxhash64(F.size(found), F.slice(found, 1, depth)))
 
 
-def recurring_lines(places: DataFrame, texts: DataFrame, documents: int, depth: int, constant: float) -> DataFrame:
+def held_often(lines: DataFrame, once: DataFrame, documents: int, *keys: str) -> DataFrame:
+    """The ``keys`` of ``lines`` that at least ``documents`` groups have. Only groups of lines too rare by themselves are listed."""
+    rare = lines.where(F.col("n") < documents).join(once.select("leaf", "line", "group"), ["leaf", "line"])
+    often = rare.groupBy(*keys).agg(F.count_distinct("group").alias("have")).where(F.col("have") >= documents)
+    return often.select(*keys).union(lines.where(F.col("n") >= documents).select(*keys)).distinct()
+
+
+def recurring_lines(places: DataFrame, texts: DataFrame, documents: int, constant: float) -> DataFrame:
     """The lines that match a recurring template: hash ``line``, and ``template``.
 
-    ``places`` has hashes of all lines: ``leaf``, ``line`` (tokens) and ``raw`` (the text), with their documents. Only the lines
-    of leaves that enough documents reach are then looked up in ``texts`` (``raw``, ``text``).
+    ``places`` has hashes of all lines: ``leaf``, ``line`` (tokens) and ``raw`` (the text), with the ``group`` of near copies
+    that their document is in. Only the lines of leaves that enough groups reach are then looked up in ``texts`` (``raw``, ``text``).
     """
-    once = places.groupBy("leaf", "line", "id", "hash").agg(F.min("raw").alias("raw"))
+    once = places.groupBy("leaf", "line", "group").agg(F.min("raw").alias("raw"))
     counted = once.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("raw").alias("raw"))
-    full = counted.groupBy("leaf").agg(F.sum("n").alias("all")).where(F.col("all") >= documents).select("leaf")
+    full = once.groupBy("leaf").agg(F.count_distinct("group").alias("all")).where(F.col("all") >= documents).select("leaf")
     found = texts.join(counted.join(full, "leaf"), "raw").dropDuplicates(["leaf", "line"])
     kept = stored(found.select("leaf", "line", "n", tokens(F.col("text")).alias("masked")), "leaf_lines")
     placed = kept.select("leaf", "line", "n", F.posexplode("masked").alias("at", "token"))
-    common = placed.groupBy("leaf", "at", "token").agg(F.sum("n").alias("have")).where((F.col("have") >= documents) & (F.col("token") != FIELD)).drop("have")
+    common = held_often(placed.where(F.col("token") != FIELD), once, documents, "leaf", "at", "token")
     named = placed.join(common.withColumn("same", F.lit(True)), ["leaf", "at", "token"], "left")
     parts = F.collect_list(F.struct("at", F.when(F.col("same"), F.col("token")).otherwise(FIELD).alias("token")))
     share = F.avg(F.when(F.col("same"), 1.0).otherwise(0.0))
     templates = named.groupBy("leaf", "line").agg(F.max("n").alias("n"), F.xxhash64(F.sort_array(parts)).alias("template"), share.alias("share")).where(F.col("share") >= constant)
-    often = templates.groupBy("leaf", "template").agg(F.sum("n").alias("all")).where(F.col("all") >= documents).drop("all")
+    often = held_often(templates, once, documents, "leaf", "template")
     return templates.join(often, ["leaf", "template"]).select("line", F.xxhash64("leaf", "template").alias("template"))
 
 
 def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3, constant: float = 0.6) -> DataFrame:
     """Drop lines whose template recurs in at least ``documents`` documents, all but the first one of each template.
 
-    The first is in the document with the smallest id, so no template is lost to the corpus. ``constant`` is the least
+    Near copies of a document count as one document and are treated alike, so they stay near copies. The first line is in the
+    document with the smallest id, and in its near copies, so no template is lost to the corpus. ``constant`` is the least
     share of a template's tokens that must be fixed. Columns stay as they are, but for ``text`` and, if there is one,
-    ``n_chars``. All documents stay, those left empty too; null texts stay null. Repeated rows count each, and are treated alike.
+    ``n_chars``. All documents stay, those left empty too; null texts stay null. Repeated rows are treated alike.
     Lines without tokens are never dropped.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"))
-    lines = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "text"))
+    ident = [F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_key()).alias("hash")]
+    keyed = docs.select(F.struct("*").alias("row"), *ident)
+    lines = docs.select(*ident, F.posexplode(F.split(whole_text(), "\n")).alias("at", "text"))
     hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line")))
     places = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), hashes.alias("h")).select("id", "hash", "at", "raw", "h.*")
-    places = stored(places, "line_places").where("leaf is not null")
-    recurring = recurring_lines(places, lines.select(F.xxhash64("text").alias("raw"), "text"), documents, depth, constant)
-    places = stored(places.select("id", "hash", "at", "line").join(recurring, "line").select("template", "id", "hash", "at").distinct(), "recurring_places")
-    place = F.struct(F.col("id").isNull().alias("unknown"), "id", "hash", "at")
-    first = places.groupBy("template").agg(F.min(place).alias("first"))
-    dropped = places.join(first, "template").where(place != F.col("first"))
-    dropped = dropped.groupBy(F.col("id").alias("of"), F.col("hash").alias("of_hash")).agg(F.collect_set("at").alias("drop"))
-    joined = keyed.join(dropped, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash")), "left")
+    hashed = near_copies(docs).select(F.col("doc_id").alias("of"), F.xxhash64("text_key").alias("of_hash"), "class_id").distinct()
+    groups = hashed.select("of", "of_hash", F.coalesce("class_id", "of_hash").alias("group"))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
+    places = stored(places.where("leaf is not null").join(groups, same).drop("of", "of_hash"), "line_places")
+    recurring = recurring_lines(places, lines.select(F.xxhash64("text").alias("raw"), "text"), documents, constant)
+    found = places.select("id", "hash", "group", "at", "line").join(recurring, "line")
+    found = stored(found.groupBy("template", "group", "id", "hash").agg(F.sort_array(F.collect_set("at")).alias("at")), "recurring_places")
+    first = found.groupBy("template").agg(F.min_by("group", F.struct(F.col("id").isNull(), "id", "hash")).alias("first"))
+    later = F.when(F.col("group") == F.col("first"), F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))
+    dropped = found.join(first, "template").groupBy(F.col("id").alias("of"), F.col("hash").alias("of_hash")).agg(F.flatten(F.collect_list(later)).alias("drop"))
+    joined = keyed.join(dropped.where(F.size("drop") > 0), same, "left")
     left = F.array_join(F.filter(F.split(F.col("row.text"), "\n"), lambda _, i: ~F.array_contains("drop", i)), "\n")
     changed = joined.select("row", F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(left).alias("left"))
     return changed.select(*(F.col("left").alias(c) if c == "text" else F.length("left").cast("long").alias(c) if c == "n_chars" else F.col("row")[c].alias(c) for c in docs.columns))

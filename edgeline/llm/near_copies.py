@@ -158,6 +158,11 @@ def near_links(members: DataFrame, sets: DataFrame, similarity: float, together:
     return links
 
 
+def text_key() -> Column:
+    """The first 16 bytes of the text's SHA-256."""
+    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
+
+
 def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, bands: int = 24, rows: int = 5, together: int = 1000) -> DataFrame:
     """Group documents that are connected by texts whose sets of ``words``-word shingles have a Jaccard similarity of ``similarity``.
 
@@ -168,8 +173,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, bands:
     Equal texts are always in one class, null and empty ones too. A text without words is like no other. In a class
     without any id, ``class_id`` is null.
     """
-    key = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).select("doc_id", key.alias("text_key"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), whole_text().alias("text"))
     signed = stored(texts.mapInArrow(partial(_sign, words=words, bands=bands, rows=rows), "doc_id long, text_key binary, buckets array<bigint>"), "signatures")
     distinct = signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
     members = distinct.select("text_key", "doc_id", F.explode("buckets").alias("bucket"))
@@ -197,8 +201,7 @@ def without_near_copies(docs: DataFrame, **how) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     classes = near_copies(docs, **how).withColumn("component", F.coalesce(F.col("class_id").cast("string"), F.hex("text_key")))
     first = classes.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
-    key = F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), key.alias("key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
     kept = keyed.join(first, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")))
     return kept.dropDuplicates(["id", "key"]).select("row.*")
 

@@ -1,6 +1,7 @@
 """Recurring lines, on texts made up for the tests."""
 
 from edgeline.llm.line_templates import documents_without_boilerplate, without_recurring_lines
+from edgeline.llm.near_copies import without_near_copies
 
 
 def test_templates_with_fields_are_dropped_after_the_first(spark):
@@ -22,6 +23,14 @@ def test_rare_or_mostly_variable_lines_stay(spark):
     assert sorted(map(tuple, without_recurring_lines(df, documents=3).collect())) == sorted(rows)
 
 
+def test_near_copies_count_once_and_stay_near_copies(spark):
+    lines = [[f"w{chr(97 + i)}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(40)] for i in range(10)]
+    rows = [(k, "\n".join(" ".join(["edited" + chr(97 + k) if (i, j) == (k % 10, 20) else w for j, w in enumerate(line)]) for i, line in enumerate(lines))) for k in range(20)]
+    got = without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == rows
+    assert [r.doc_id for r in without_near_copies(got).collect()] == [0]
+
+
 def test_exact_recurring_lines_of_the_documents(spark, sf001):
     before = {r.doc_id: r.text.split("\n") for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     after = {r.doc_id: r.text.split("\n") for r in documents_without_boilerplate(spark, sf001).collect()}

@@ -82,12 +82,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Nodes of each host's merged tree: ``host``, ``path``, the pages that have the node, and its ``importance``.
+    """Nodes of each host's merged tree: ``host``, ``path``, the blocks that the node has, and its ``importance``.
 
     Importance is the entropy of the node's texts over its pages, from 0 (all the same) to 1 (all different). A node on a
-    single page has 1.
+    single page has 1. Pages of a host with equal blocks count as one, so copies of a page don't make it unimportant.
     """
-    blocks = pages.select("host", F.explode("blocks").alias("b")).select("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text"))
+    distinct = pages.select("host", "blocks", F.xxhash64("blocks").alias("page")).dropDuplicates(["host", "page"])
+    blocks = distinct.select("host", F.explode("blocks").alias("b")).select("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text"))
     texts = blocks.groupBy("host", "path", "text").agg(F.count("*").alias("n"))
     n, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
     entropy = F.when(n > 1, (F.log(n) - spread / n) / F.log(n)).otherwise(1.0)

@@ -22,6 +22,13 @@ def test_repeated_branches_go_without_any_article_element(spark):
     assert extract_text(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = [(i, f"http://one.org/?{i}", "<body><p>Only text.</p></body>") for i in range(2)]
+    pages += [(i, f"http://five.org/?{i}", "<body>" + "".join(f"<p>Part {k}.</p>" for k in range(5))) for i in range(2, 1002)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).groupBy("text").count().collect()
+    assert sorted(map(tuple, got)) == [("Only text.", 2), ("Part 0.\n\nPart 1.\n\nPart 2.\n\nPart 3.\n\nPart 4.", 1000)]
+
+
 def test_articles_of_the_pages(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_articles(spark, sf001).collect():

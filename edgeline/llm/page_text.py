@@ -1,8 +1,8 @@
 """Main text of web pages by site style trees.
 
 The element trees of a host's pages are merged: elements with the same path of tags, classes and ids are one node. A node
-is important if its pages differ in what it holds, and unimportant if they repeat it. With what its names say (menu, advert,
-article...), this decides which branches of a page are noise.
+is important if its pages differ in what it holds, texts as well as elements, and unimportant if they repeat it. With what its
+names say (menu, advert, article...), this decides which branches of a page are noise, inside articles too.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,53 +73,90 @@ def page_blocks(text: str) -> list[tuple[str, str, int]]:
     return blocks
 
 
+def page_elements(paths: list[str]) -> list[tuple[str, int]]:
+    """The nodes above and of a page's blocks, each with a hash of its sequence of child nodes."""
+    children: dict[str, list[str]] = {}
+    for path in paths:
+        children.setdefault(path, [])
+        while "/" in path:
+            path, name = path.rsplit("/", 1)
+            children.setdefault(path, []).append(name)
+    return [(path, xxhash.xxh3_64_intdigest("/".join(names)) - 2**63) for path, names in children.items()]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("linked", pa.int64())]))
+    node = pa.list_(pa.struct([("path", pa.string()), ("children", pa.int64())]))
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             blocks = [[dict(zip(("path", "text", "linked"), b)) for b in page_blocks(t)] for t in part.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(blocks, kind)], ["page_id", "url", "blocks"])
+            elements = [[dict(zip(("path", "children"), e)) for e in page_elements([b["path"] for b in page])] for page in blocks]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(blocks, kind), pa.array(elements, node)], ["page_id", "url", "blocks", "elements"])
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
-    """Nodes of each host's merged tree: ``host``, ``path``, the blocks that the node has, and its ``importance``.
+def in_article(path: Column) -> Column:
+    return path.rlike(r"(?:^|/)(?:article|main)(?:[./]|$)")
 
-    Importance is the entropy of the node's texts over its pages, from 0 (all the same) to 1 (all different). A node on a
-    single page has 1. Pages of a host with equal blocks count as one, so copies of a page don't make it unimportant.
-    """
-    distinct = pages.select("host", "blocks", F.xxhash64("blocks").alias("page")).dropDuplicates(["host", "page"])
-    blocks = distinct.select("host", F.explode("blocks").alias("b")).select("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text"))
-    texts = blocks.groupBy("host", "path", "text").agg(F.count("*").alias("n"))
+
+def _entropy(rows: DataFrame, value: str) -> DataFrame:
+    """How evenly each node's values are spread: from 0 (all the same) to 1 (all different, or only one)."""
+    values = rows.groupBy("host", "path", value).agg(F.count("*").alias("n"))
     n, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
     entropy = F.when(n > 1, (F.log(n) - spread / n) / F.log(n)).otherwise(1.0)
-    return texts.groupBy("host", "path").agg(n.alias("blocks"), F.greatest(entropy, F.lit(0.0)).alias("importance"))
+    return values.groupBy("host", "path").agg(n.alias("n"), F.greatest(entropy, F.lit(0.0)).alias("importance"))
 
 
-def is_noise(path: Column, importance: Column, linked: Column, least: float) -> Column:
-    """Whether a node stands beside the article: by its names, or since its host repeats it or it is mostly links."""
-    inside = path.rlike(r"(?:^|/)(?:article|main)(?:[./]|$)")
+def style_tree(pages: DataFrame) -> DataFrame:
+    """Nodes with text of each host's merged tree: ``host``, ``path``, ``pages`` that have it, ``importance`` and ``branch``.
+
+    Importance is the entropy of the node's texts over its pages, from 0 (all the same) to 1 (all different). A node on a
+    single page has 1. ``branch`` is the highest importance in the node's branch, where the entropy of each node's
+    sequences of child nodes counts too; a heading is part of the branch that it heads. Pages of a host with equal articles, or without one with equal blocks, count as
+    one, so copies of a page don't make it unimportant.
+    """
+    article = F.filter("blocks", lambda b: in_article(b["path"]))
+    page = F.xxhash64(F.when(F.size(article) > 0, article).otherwise(F.col("blocks")))
+    distinct = pages.select("host", "blocks", "elements", page.alias("page")).dropDuplicates(["host", "page"])
+    texts = _entropy(distinct.select("host", F.explode("blocks").alias("b")).select("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text")), "text")
+    elements = _entropy(distinct.select("host", F.explode("elements").alias("e")).select("host", "e.*"), "children")
+    steps = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
+    branches = texts.union(elements).select("host", F.explode(above).alias("path"), "importance").groupBy("host", "path").agg(F.max("importance").alias("branch"))
+    nodes = texts.drop("n").join(elements.select("host", "path", F.col("n").alias("pages")), ["host", "path"])
+    whole = F.regexp_replace("path", r"/h[1-6](?:\.[^/]*)?$", "")
+    return nodes.withColumn("whole", whole).join(branches.withColumnRenamed("path", "whole"), ["host", "whole"]).drop("whole")
+
+
+def is_noise(path: Column, importance: Column, linked: Column, repeated: Column, least: float) -> Column:
+    """Whether a node is no part of the article: by its names, since its host repeats it, or outside since it is mostly links.
+
+    Inside an article, only branches that are ``repeated`` as a whole go.
+    """
+    inside = in_article(path)
     named = path.rlike(rf"(?:^|/)(?:{'|'.join(NOISE_TAGS)})(?:[./]|$)") | F.exists(F.split(path, "/"), lambda p: ~p.rlike("^(html|body|main|article)\\b") & F.regexp_replace(p, r"^[^.]*\.?", "").rlike(NOISE_WORDS))
     header = path.rlike(r"(?:^|/)header(?:[./]|$)") & ~inside
-    return named | header | ~inside & ((importance < least) | (linked > 0.5))
+    return named | header | F.when(inside, repeated).otherwise((importance < least) | (linked > 0.5))
 
 
-def extract_text(pages: DataFrame, least: float = 0.3) -> DataFrame:
+def extract_text(pages: DataFrame, least: float = 0.3, many: int = 10) -> DataFrame:
     """The article of each page: ``page_id``, ``url`` and ``text``, its blocks joined by an empty line.
 
-    Branches are removed where ``is_noise`` says so. If a page has an ``article`` or ``main`` element with text, only what is
+    Branches are removed where ``is_noise`` says so, those inside articles if at least ``many`` distinct pages of the host
+    have them and hardly differ there. If a page has an ``article`` or ``main`` element with text, only what is
     in there counts. Null and empty pages give the empty text; pages without a host share one tree; repeated rows stay.
     """
     source = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    parsed = source.mapInArrow(_parse, f"page_id {dict(pages.dtypes)['page_id']}, url string, blocks array<struct<path:string,text:string,linked:bigint>>")
+    parsed = source.mapInArrow(_parse, f"page_id {dict(pages.dtypes)['page_id']}, url string, blocks array<struct<path:string,text:string,linked:bigint>>, elements array<struct<path:string,children:bigint>>")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     parsed = stored(parsed.withColumn("host", host), "page_blocks")
     share = parsed.select("host", F.explode("blocks").alias("b")).groupBy("host", F.col("b.path").alias("path")).agg((F.sum("b.linked") / F.sum(F.length("b.text"))).alias("share"))
     tree = style_tree(parsed).join(share, ["host", "path"])
-    noise = tree.where(is_noise(F.col("path"), F.col("importance"), F.col("share"), least)).groupBy("host").agg(F.collect_set("path").alias("noise"))
+    repeated = (F.col("branch") < least) & (F.col("pages") >= many)
+    noise = tree.where(is_noise(F.col("path"), F.col("importance"), F.col("share"), repeated, least)).groupBy("host").agg(F.collect_set("path").alias("noise"))
     cleaned = parsed.join(noise, "host", "left").withColumn("noise", F.coalesce("noise", F.array().cast("array<string>")))
     kept = cleaned.select("page_id", "url", F.filter("blocks", lambda b: ~F.array_contains("noise", b["path"])).alias("kept"))
-    main = kept.withColumn("main", F.filter("kept", lambda b: b["path"].rlike(r"(?:^|/)(?:article|main)(?:[./]|$)")))
+    main = kept.withColumn("main", F.filter("kept", lambda b: in_article(b["path"])))
     chosen = F.when(F.size("main") > 0, F.col("main")).otherwise(F.col("kept"))
     return main.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text"))
 

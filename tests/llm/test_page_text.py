@@ -29,6 +29,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert sorted(map(tuple, got)) == [("Only text.", 2), ("Part 0.\n\nPart 1.\n\nPart 2.\n\nPart 3.\n\nPart 4.", 1000)]
 
 
+def test_branches_repeated_inside_articles_go(spark):
+    note = "<div class=k7><h3>Our offer</h3><p>Buy two.</p></div>"
+    parts = lambda i: f"<section class=q><h2>Question</h2><p>About {i}.</p></section>"
+    pages = [(i, f"http://h.org/{i}", f"<article><h1>Title {i}</h1><p>Text {i}.</p>{note}{parts(i)}</article><div>{i}</div>") for i in range(12)]
+    pages += [(20 + i, f"http://few.org/{i}", f"<article><p>Text {i}.</p>{note}</article>") for i in range(3)]
+    pages += [(30 + i, f"http://same.org/{i}", f"<article><p>One text.</p></article><div>{i}</div>") for i in range(12)]
+    got = {r.page_id: r.text.split("\n\n") for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == [f"Title {i}", f"Text {i}.", "Question", f"About {i}."] for i in range(12))
+    assert all(got[20 + i] == [f"Text {i}.", "Our offer", "Buy two."] for i in range(3))
+    assert all(got[30 + i] == ["One text."] for i in range(12))
+
+
 def test_articles_of_the_pages(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_articles(spark, sf001).collect():

@@ -3,6 +3,7 @@
 Lines are sorted into a tree of fixed depth: first by their number of tokens, then by the leading ones. Within a leaf, a
 token that enough documents have at its place is part of the template; anything else there, and every token with a digit,
 is a variable field. Templates that recur in enough documents are boilerplate. Near copies of a document count once.
+Long lines that stand word for word in two documents are passages copied from one another, and are removed likewise.
 """
 
 from __future__ import annotations
@@ -17,9 +18,13 @@ from edgeline.sources.tables import table
 FIELD = "<*>"
 
 
+def words(line: Column) -> Column:
+    return F.filter(F.split(line, r"\s+"), lambda t: t != "")
+
+
 def tokens(line: Column) -> Column:
     """The line's tokens, those with digits replaced by a field mark."""
-    split = F.filter(F.split(line, r"\s+"), lambda t: t != "")
+    split = words(line)
     return F.when(line.rlike("[0-9]"), F.transform(split, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))).otherwise(split)
 
 
@@ -56,9 +61,11 @@ def recurring_lines(places: DataFrame, texts: DataFrame, documents: int, constan
     return templates.join(often, ["leaf", "template"]).select("line", F.xxhash64("leaf", "template").alias("template"))
 
 
-def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3, constant: float = 0.6) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3, constant: float = 0.6, passage: int = 50) -> DataFrame:
     """Drop lines whose template recurs in at least ``documents`` documents, all but the first one of each template.
 
+    Lines of more than ``passage`` words are also dropped if they stand word for word in an earlier document.
+
     Near copies of a document count as one document and are treated alike, so they stay near copies. The first line is in the
     document with the smallest id, and in its near copies, so no template is lost to the corpus. ``constant`` is the least
     share of a template's tokens that must be fixed. Columns stay as they are, but for ``text`` and, if there is one,
@@ -68,14 +75,17 @@ def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3
     ident = [F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_key()).alias("hash")]
     keyed = docs.select(F.struct("*").alias("row"), *ident)
     lines = docs.select(*ident, F.posexplode(F.split(whole_text(), "\n")).alias("at", "text"))
-    hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line")))
+    hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line"), F.when(F.size(t) > passage, F.xxhash64(F.array_join(words(F.col("text")), " "))).alias("passage")))
     places = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), hashes.alias("h")).select("id", "hash", "at", "raw", "h.*")
     hashed = near_copies(docs).select(F.col("doc_id").alias("of"), F.xxhash64("text_key").alias("of_hash"), "class_id").distinct()
     groups = hashed.select("of", "of_hash", F.coalesce("class_id", "of_hash").alias("group"))
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
     places = stored(places.where("leaf is not null").join(groups, same).drop("of", "of_hash"), "line_places")
     recurring = recurring_lines(places, lines.select(F.xxhash64("text").alias("raw"), "text"), documents, constant)
-    found = places.select("id", "hash", "group", "at", "line").join(recurring, "line")
+    long = places.where("passage is not null")
+    shared = long.groupBy("passage").agg(F.count_distinct("group").alias("have")).where("have > 1").select("passage")
+    columns = ["id", "hash", "group", "at", "template"]
+    found = places.join(recurring, "line").select(*columns).union(long.join(shared, "passage").withColumn("template", F.xxhash64(F.lit("passage"), "passage")).select(*columns))
     found = stored(found.groupBy("template", "group", "id", "hash").agg(F.sort_array(F.collect_set("at")).alias("at")), "recurring_places")
     first = found.groupBy("template").agg(F.min_by("group", F.struct(F.col("id").isNull(), "id", "hash")).alias("first"))
     later = F.when(F.col("group") == F.col("first"), F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))

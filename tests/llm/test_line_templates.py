@@ -31,6 +31,16 @@ def test_near_copies_count_once_and_stay_near_copies(spark):
     assert [r.doc_id for r in without_near_copies(got).collect()] == [0]
 
 
+def test_long_passages_of_two_documents_are_dropped_after_the_first(spark):
+    text = lambda name, n: " ".join(f"{name}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(n))
+    long, short = text("p", 51), text("s", 50)
+    own = {i: text(f"own{chr(97 + i)}", 300) for i in range(3)}
+    rows = [(i, f"{own[i]}\n{long}\n{short}") for i in range(3)] + [(3, f"{own[0]} more\n{long}\n{short}")]
+    rows += [(4, f"{text('copy', 90)} 7\n{text('two', 60)}"), (5, f"{text('copy', 90)} 8\n{text('two', 60)}"), (6, f"{text('x', 60)} 1"), (7, f"{text('x', 60)} 2 {text('y', 60)}")]
+    got = dict(map(tuple, without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == dict(rows) | {i: f"{own[i]}\n{short}" for i in (1, 2)}
+
+
 def test_exact_recurring_lines_of_the_documents(spark, sf001):
     before = {r.doc_id: r.text.split("\n") for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     after = {r.doc_id: r.text.split("\n") for r in documents_without_boilerplate(spark, sf001).collect()}

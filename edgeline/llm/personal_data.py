@@ -21,11 +21,21 @@ BASE = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Countries by the number of characters in their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+#: What follows a number of known length is no part of it. Those of other countries take all that could belong to them.
+IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+OTHER_IBAN = rf"(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}(?![A-Za-z0-9])"
 #: Kinds that need support: pattern, score before the context is read, and words that speak for the kind.
 SCORED = {
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.7, r"(?i)\b(iban|account|bank|konto|compte|cuenta)\b"),
+    "iban": (rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN}|{OTHER_IBAN})", 0.7, r"(?i)\b(iban|account|bank|konto|compte|cuenta)\b"),
     "ssn": (r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", 0.3, r"(?i)\b(ssn|social security|tax id)\b"),
-    "secret": (r"(?<![A-Za-z0-9_])(?:AKIA[A-Z0-9]{16}|(?<=[=:]\x20?[\"']?)[A-Za-z0-9+/_-]{16,128}+)(?![A-Za-z0-9_])", 0.3, r"(?i)(password|passwd|secret|token|api.?key|akia)"),
+    "secret": (r"(?<![A-Za-z0-9_])(?:AKIA[A-Z0-9]{16}|(?<=[=:]\x20?[\"']?)[A-Za-z0-9+/_-]{16,}+)(?![A-Za-z0-9_])", 0.3, r"(?i)(password|passwd|secret|token|api.?key|akia)"),
 }
 KINDS = [*BASE, *SCORED]
 

@@ -35,8 +35,8 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit for about each shingle, set where an odd number of shingles fall."""
-    size = 1 << max(6, len(shingles).bit_length())
+    """Two to four bits for each shingle, set where an odd number of shingles fall."""
+    size = 1 << max(6, len(shingles).bit_length() + 1)
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -124,13 +124,14 @@ def possible(tile: dict[str, list], similarity: float) -> Iterator[tuple[int, np
 
 
 def _hopeful(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """The rows of each tile that may be similar to one of another group."""
+    """The rows of each tile that may be similar to one of another group, unless the two meet in an earlier tile as well."""
     for tile in _tiles(batches):
         group, some = np.array(tile["component"]), np.zeros(len(tile["set"]), bool)
+        homes, visits = (list(map(set, tile.pop(c))) for c in ("homes", "visits"))
         for i, others in possible(tile, similarity):
-            others = others[group[others] != group[i]]
-            some[others] = True
-            some[i] |= len(others) > 0
+            for j in others[(group[others] != group[i]) & ~(some[i] & some[others])].tolist():
+                if min(homes[i] & (homes[j] | visits[j]) or visits[i] & homes[j]) == tile["tile"][0]:
+                    some[i] = some[j] = True
         yield pa.RecordBatch.from_pydict(tile).filter(pa.array(some))
 
 
@@ -170,6 +171,8 @@ def joined(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, shingles:
     def side_by_side(rows: DataFrame, by: Callable, result) -> DataFrame:
         return rows.repartition("tile", "part").sortWithinPartitions("tile", "part").mapInArrow(partial(by, similarity=similarity), result)
 
+    met = [F.collect_list(F.when(F.col("home") == home, F.col("tile"))).alias(c) for c, home in (("homes", True), ("visits", False))]
+    bitmaps = stored(members.groupBy("set").agg(*met).join(bitmaps, "set"), "bitmaps")
     members, turn = members.withColumn("led", F.lit(False)), 0
     while True:
         turn += 1
@@ -181,8 +184,8 @@ def joined(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, shingles:
         placed = stored(placed.join(tiles.where("open > 0"), "tile").withColumn("leads", leads), "tiles")
         if placed.isEmpty():
             return groups
-        rows = _dealt(placed).join(bitmaps, "set").select("tile", "part", "set", "component", "n", "home", "leads", "own", "bits")
-        rows = stored(side_by_side(rows, _hopeful, rows.schema), "hopeful_tiles")
+        dealt = _dealt(placed).join(bitmaps, "set").select("tile", "part", "set", "component", "n", "home", "leads", "own", "bits", "homes", "visits")
+        rows = stored(side_by_side(dealt, _hopeful, dealt.drop("homes", "visits").schema), "hopeful_tiles")
         links = side_by_side(rows.join(shingles(rows.select("set").distinct()), "set"), _links, "a long, b long")
         groups = connected_components(stored(groups.toDF("a", "b").union(links), "links"))
         members = placed.select("tile", "set", "n", "home", "together", (F.col("led") | F.col("leads")).alias("led"))
@@ -228,7 +231,7 @@ def similar_texts(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> D
     sets = stored(signed.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("doc_id").alias("doc_id"), one.alias("one"), *(F.first(c).alias(c) for c in ("n", "bits", "rare"))), "sets")
 
     def shingles(wanted: DataFrame) -> DataFrame:
-        keys = sets.join(wanted, "set", "left_semi").select("set", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"))
+        keys = stored(sets.join(wanted, "set", "left_semi").select("set", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key")), "wanted")
         chosen = texts.join(keys, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("set", "text")
         return stored(chosen.mapInArrow(partial(_sets, words=words), "set long, shingles binary").dropDuplicates(["set"]), "shingles")
 

@@ -1,21 +1,13 @@
-"""Tail probabilities and small-sample statistics in NumPy, for use inside Spark tasks.
+"""Tail probabilities of test statistics, for use inside Spark tasks.
 
-Spark reduces the data to sufficient statistics (counts, means, sums of
-squares); the functions here turn those few rows into p-values.  They are
-exposed as pandas UDFs so they run in executors on Arrow batches.
-
-* Student t, F and chi-square tails use the regularised incomplete beta and
-  gamma functions evaluated with continued fractions (Lentz's method).
-* The two-sample Kolmogorov-Smirnov p-value is exact (lattice-path dynamic
-  programme) up to 10,000 values a side, and from the Kolmogorov limiting
-  distribution beyond.
-* Shapiro-Wilk W and its p-value follow Royston's approximations (1992, 1995).
+Spark reduces the data to sufficient statistics (counts, means, sums of squares); the functions here turn those few rows into
+p-values. They are exposed as pandas UDFs so they run in executors on Arrow batches. Student t, F and chi-square tails use the
+regularised incomplete beta and gamma functions, evaluated with continued fractions (Lentz's method).
 """
 
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -117,134 +109,6 @@ def chi2_upper(x: float, k: float) -> float:
     return gammaincc(k / 2.0, x / 2.0)
 
 
-def normal_upper(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
-
-
-def kolmogorov_sf(x: float) -> float:
-    """Survival function of the Kolmogorov limiting distribution."""
-    if x <= 0:
-        return 1.0
-    if x < 0.3:
-        # small-x form of the series (Jacobi theta), converges fast there
-        s = 0.0
-        for k in range(1, 50):
-            s += math.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / (8 * x * x))
-        return 1.0 - math.sqrt(2 * math.pi) / x * s
-    total = 0.0
-    for k in range(1, 200):
-        term = 2.0 * (-1) ** (k - 1) * math.exp(-2.0 * k * k * x * x)
-        total += term
-        if abs(term) < 1e-17:
-            break
-    return min(1.0, max(0.0, total))
-
-
-def ks_exact_two_sided(d_scaled: int, m: int, n: int) -> float:
-    """P(D >= d) for samples of sizes m and n, with d given as ``round(d * m * n)``.
-
-    A uniformly random monotone lattice path from (0, 0) to (m, n) stays inside
-    the band ``|i n - j m| < d_scaled``; the p-value is one minus that
-    probability, propagated along anti-diagonals.
-    """
-    if m == 0 or n == 0:
-        return float("nan")
-    total = m + n
-    i = np.arange(m + 1)
-    prev = np.zeros(m + 1)
-    prev[0] = 1.0
-    for k in range(1, total + 1):
-        j = k - i
-        valid = (j >= 0) & (j <= n)
-        # previous diagonal k-1: right step from (i-1, j) and up step from (i, j-1)
-        rem = total - (k - 1)
-        from_left = np.zeros(m + 1)
-        from_left[1:] = prev[:-1] * (m - i[:-1]) / rem
-        from_below = prev * (n - (j - 1)) / rem
-        cur = np.where(valid, from_left + np.where(j - 1 >= 0, from_below, 0.0), 0.0)
-        inside = np.abs(i * n - j * m) < d_scaled
-        cur = np.where(inside, cur, 0.0)
-        prev = cur
-    return float(min(1.0, max(0.0, 1.0 - prev[m])))
-
-
-def ks_two_sided(d: float, n1: int, n2: int, exact_limit: int = 10_000) -> float:
-    if d is None or not n1 or not n2:
-        return float("nan")
-    if max(n1, n2) <= exact_limit:
-        return ks_exact_two_sided(int(round(d * n1 * n2)), int(n1), int(n2))
-    en = round(n1 * n2 / (n1 + n2))
-    return kolmogorov_sf(math.sqrt(en) * d)
-
-
-# Shapiro-Wilk polynomial coefficients from Royston (1992, 1995), lowest order first.
-SW_C1 = [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]
-SW_C2 = [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]
-SW_C3 = [0.5440, -0.39978, 0.025054, -6.714e-4]
-SW_C4 = [1.3822, -0.77857, 0.062767, -0.0020322]
-SW_C5 = [-1.5861, -0.31082, -0.083751, 0.0038915]
-SW_C6 = [-0.4803, -0.082676, 0.0030302]
-SW_G = [-2.273, 0.459]
-
-
-def _poly(c: list[float], x: float) -> float:
-    return sum(ci * x ** k for k, ci in enumerate(c))
-
-
-def shapiro_wilk(values) -> tuple[float, float]:
-    """Shapiro-Wilk ``(W, p)`` for at least 3 values."""
-    x = np.sort(np.asarray(values, dtype=float))
-    n = len(x)
-    if n < 3:
-        return float("nan"), float("nan")
-    rng = x[-1] - x[0]
-    if rng == 0:
-        return 1.0, 1.0
-    nn2 = n // 2
-    if n == 3:
-        a = np.array([math.sqrt(0.5)])
-    else:
-        nd = NormalDist()
-        # expected normal order statistics of the upper half, largest first
-        m = np.array([-nd.inv_cdf((i + 1 - 0.375) / (n + 0.25)) for i in range(nn2)])
-        summ2 = 2.0 * float(np.sum(m * m))
-        ssumm2 = math.sqrt(summ2)
-        rsn = 1.0 / math.sqrt(n)
-        a1 = m[0] / ssumm2 + _poly(SW_C1, rsn)
-        a = np.empty(nn2)
-        if n > 5:
-            a2 = m[1] / ssumm2 + _poly(SW_C2, rsn)
-            fac = math.sqrt((summ2 - 2.0 * m[0] ** 2 - 2.0 * m[1] ** 2) / (1.0 - 2.0 * a1 ** 2 - 2.0 * a2 ** 2))
-            a[0], a[1] = a1, a2
-            a[2:] = m[2:] / fac
-        else:
-            fac = math.sqrt((summ2 - 2.0 * m[0] ** 2) / (1.0 - 2.0 * a1 ** 2))
-            a[0] = a1
-            a[1:] = m[1:] / fac
-    diffs = x[::-1][:nn2] - x[:nn2]
-    num = float(np.dot(a, diffs)) ** 2
-    ssq = float(np.sum((x - x.mean()) ** 2))
-    w = min(1.0, num / ssq)
-    if n == 3:
-        p = 6.0 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75)))
-        return w, max(0.0, p)
-    y = math.log(1.0 - w) if w < 1.0 else -math.inf
-    if n <= 11:
-        gamma = _poly(SW_G, float(n))
-        if y >= gamma:
-            return w, 1e-99
-        y = -math.log(gamma - y)
-        mu = _poly(SW_C3, float(n))
-        sigma = math.exp(_poly(SW_C4, float(n)))
-    else:
-        ln = math.log(n)
-        mu = _poly(SW_C5, ln)
-        sigma = math.exp(_poly(SW_C6, ln))
-    if y == -math.inf:
-        return w, 1.0
-    return w, normal_upper((y - mu) / sigma)
-
-
 def _apply(fn, *cols: pd.Series) -> pd.Series:
     out = []
     for vals in zip(*cols):
@@ -272,9 +136,3 @@ def f_pvalue(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
 def chi2_pvalue(x: pd.Series, k: pd.Series) -> pd.Series:
     """Upper-tail chi-square p-value."""
     return _apply(chi2_upper, x, k)
-
-
-@pandas_udf(DoubleType())
-def ks_pvalue(d: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
-    """Two-sided two-sample Kolmogorov-Smirnov p-value."""
-    return _apply(lambda a, b, c: ks_two_sided(a, int(b), int(c)), d, n1, n2)

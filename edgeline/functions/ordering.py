@@ -1,23 +1,19 @@
 """Exact order statistics that stay distributed.
 
-``Window.orderBy`` without a partition key sorts everything in one task, and
-``percentile`` keeps every distinct value of a group in one buffer.  The
-helpers here avoid both: values are first reduced to ``(key, value, count)``
-rows, split into value ranges ("buckets") whose boundaries come from an
-approximate quantile sketch, summed inside each bucket by a window that is
-partitioned by ``(key, bucket)``, and shifted by the bucket offsets.  The
-result is exact; the sketch only decides how evenly work is spread.
+``Window.orderBy`` without a partition key sorts everything in one task, and ``percentile`` keeps every distinct value of a
+group in one buffer. The helpers here avoid both: values are first reduced to ``(key, value, count)`` rows, which Spark splits
+into ranges. Sums inside each range, shifted by those of the ranges before, give exact positions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import IntegerType
 
-DEFAULT_BUCKETS = 64
+from edgeline.sources.tables import fresh_path
 
 
 def to_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -33,58 +29,37 @@ def distinct_counts(long: DataFrame, keys: Sequence[str], value: str = "value")
     return long.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _bucket_bounds(spark: SparkSession, counts: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
-    """Approximate value boundaries per key, materialised once as a small local table.
+def running_totals(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
+    """Add for each weight ``w`` its total ``below_w`` over smaller values of the key, and ``n_w`` over all of them.
 
-    Collecting them fixes the boundaries, so every branch of the plan that
-    uses them sees the same buckets even if the sketch were recomputed.  The
-    table holds ``number of keys x buckets`` values.
+    ``counts`` has one row per ``(keys..., value)``. Spark splits these rows into ranges of about the same size, as many as it
+    finds fit for their number. Totals are summed inside each range and shifted by those of the ranges before it, which are one
+    row for each range and key. The ranges are written to the shared folder, so that every part of the plan sees the same ones.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    rows = counts.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("_bounds")
-    ).collect()
-    schema = counts.select(*keys).schema.add("_bounds", ArrayType(DoubleType()))
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
+    spark, keys = counts.sparkSession, list(keys)
+    path = fresh_path(spark, "ranges")
+    counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranges = spark.read.schema(counts.schema.add("_range", IntegerType())).parquet(path)
+    within = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
 
+    def earlier(w: str, order: Window) -> Column:
+        return F.coalesce(F.sum(w).over(order), F.lit(0))
 
-def prefix_counts(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str = "value",
-    weight: str = "cnt",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Add ``below`` (weight of smaller values within the key) and ``n`` (key total).
+    sums = ranges.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_range").agg(*[F.sum(w).alias(w) for w in weights])
+    of_key = [f"_k{i}" for i in range(len(keys))]
+    before = Window.partitionBy(*of_key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*of_key, F.col("_range").alias("_r"), *[earlier(w, before).alias(f"_before_{w}") for w in weights],
+                          *[F.sum(w).over(Window.partitionBy(*of_key)).cast("bigint").alias(f"n_{w}") for w in weights])
+    same = [F.col("_range") == F.col("_r"), *[F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]]
+    local = ranges.withColumns({f"_within_{w}": earlier(w, within) for w in weights})
+    found = local.join(F.broadcast(offsets), same)
+    found = found.withColumns({f"below_{w}": (F.col(f"_within_{w}") + F.col(f"_before_{w}")).cast("bigint") for w in weights})
+    return found.select(*counts.columns, *[c for w in weights for c in (f"below_{w}", f"n_{w}")])
 
-    ``counts`` has one row per ``(keys..., value)``.  Values must be numeric.
-    """
-    spark = counts.sparkSession
-    keys = list(keys)
-    # read three times (sketch, bucket totals, in-bucket sums): one row per distinct value, kept once
-    counts = counts.persist()
-    bounds = _bucket_bounds(spark, counts, keys, value, buckets)
-    joined = counts.join(bounds, keys, "inner") if keys else counts.crossJoin(bounds)
-    tagged = joined.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value).cast("double")))
-    ).drop("_bounds")
-    btot = tagged.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_bsum"))
-    prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = btot.select(
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_bsum").over(prior), F.lit(0)).alias("_boff"),
-        F.sum("_bsum").over(whole).alias("n"),
-    )
-    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_within", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-    return (
-        local.join(offsets, [*keys, "_bucket"], "inner")
-        .withColumn("below", (F.col("_within") + F.col("_boff")).cast("bigint"))
-        .withColumn("n", F.col("n").cast("bigint"))
-        .drop("_within", "_boff", "_bucket")
-    )
+
+def prefix_counts(counts: DataFrame, keys: Sequence[str], value: str = "value", weight: str = "cnt") -> DataFrame:
+    """Add ``below`` (weight of smaller values within the key) and ``n`` (key total); see ``running_totals``."""
+    return running_totals(counts, keys, value, [weight]).withColumnsRenamed({f"below_{weight}": "below", f"n_{weight}": "n"})
 
 
 def exact_quantiles_long(
@@ -92,15 +67,18 @@ def exact_quantiles_long(
     keys: Sequence[str],
     probs: Sequence[float],
     value: str = "value",
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Linearly interpolated quantiles ``(keys..., p, q)`` of ``value`` per key.
+    """Linearly interpolated quantiles ``(keys..., p, q)`` of ``value`` per key, see ``quantiles_of``."""
+    return quantiles_of(prefix_counts(distinct_counts(long, keys, value), keys, value), keys, probs, value)
+
+
+def quantiles_of(totals: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value") -> DataFrame:
+    """Linearly interpolated quantiles ``(keys..., p, q)`` from a table with ``cnt``, ``below`` and ``n``.
 
     Matches numpy/pandas ``linear``: with n values sorted, h = (n - 1) p and
     q = x[floor h] + (h - floor h) (x[ceil h] - x[floor h]).
     """
     keys = list(keys)
-    pref = prefix_counts(distinct_counts(long, keys, value), keys, value, "cnt", buckets)
     plist = F.array(*[F.lit(float(p)) for p in probs])
     marks = F.transform(
         plist,
@@ -115,7 +93,7 @@ def exact_quantiles_long(
     def inside(r: Column) -> Column:
         return (r >= F.col("below")) & (r < F.col("below") + F.col("cnt"))
 
-    hits = pref.select(
+    hits = totals.select(
         *keys,
         F.col(value).cast("double").alias("_v"),
         F.explode(F.filter(marks, lambda m: inside(m["lo"]) | inside(m["hi"]))).alias("_m"),
@@ -139,12 +117,11 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One row per ``(by..., column_name)`` with one quantile column per probability."""
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
     keys = [*by, "column_name"]
-    q = exact_quantiles_long(to_long(df, cols, by), keys, probs, buckets=buckets)
+    q = exact_quantiles_long(to_long(df, cols, by), keys, probs)
     return q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(nm) for p, nm in zip(probs, names)]
     )
@@ -155,7 +132,6 @@ def percent_rank_average(
     value_col: str,
     by: Sequence[str] = (),
     out: str = "pct_rank",
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Tie-averaged percentile rank ``(below + (ties + 1) / 2) / n`` added to every row.
 
@@ -170,7 +146,7 @@ def percent_rank_average(
         # null-safe grouping key so a null group ranks among itself
         grouped = counts.withColumn("_g", F.to_json(F.struct(*keys)))
         gkeys = ["_g"]
-    pref = prefix_counts(grouped, gkeys, value_col, "cnt", buckets)
+    pref = prefix_counts(grouped, gkeys, value_col, "cnt")
     ranked = pref.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         F.col(value_col).alias("_v"),
@@ -188,38 +164,14 @@ def mode_value(long: DataFrame, keys: Sequence[str], value: str = "value", out:
     )
 
 
-def dense_codes(df: DataFrame, value_col: str, out: str = "code", sample_size: int = 20_000) -> DataFrame:
-    """0-based position of each distinct ``value_col`` in sorted order (strings allowed).
-
-    Bucket boundaries come from a bounded, seeded sample collected to the driver,
-    so each distinct value is numbered by a window partitioned by bucket.
-    """
-    distinct = df.select(value_col).distinct()
-    total = distinct.count()
-    frac = min(1.0, sample_size / max(total, 1))
-    sample = sorted(r[0] for r in distinct.sample(False, frac, seed=17).limit(sample_size).collect())
-    step = max(1, len(sample) // DEFAULT_BUCKETS)
-    bounds = sample[step::step]
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(value_col) > F.lit(b), 1).otherwise(0)
-    tagged = distinct.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bn").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    numbered = tagged.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_bucket").orderBy(value_col)) - 1
-    ).join(offsets, "_bucket")
-    codes = numbered.select(value_col, (F.col("_r") + F.col("_off")).cast("int").alias(out))
-    return df.join(codes, value_col, "left")
+def dense_codes(df: DataFrame, value_col: str, out: str = "code") -> DataFrame:
+    """0-based position of each distinct ``value_col`` in sorted order (strings allowed); nulls have no code."""
+    distinct = df.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct().withColumn("cnt", F.lit(1))
+    codes = prefix_counts(distinct, [], "_v").select("_v", F.col("below").cast("int").alias(out))
+    return df.join(codes, F.col(value_col) == F.col("_v"), "left").drop("_v")
 
 
-def percent_ranks(df: DataFrame, value_col: str, groupings: dict[str, Sequence[str]],
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def percent_ranks(df: DataFrame, value_col: str, groupings: dict[str, Sequence[str]]) -> DataFrame:
     """Several tie-averaged percentile ranks of one value in one prefix-sum pass.
 
     ``groupings`` maps each output column to its grouping columns (empty for
@@ -235,7 +187,7 @@ def percent_ranks(df: DataFrame, value_col: str, groupings: dict[str, Sequence[s
     stacked = F.array(*[F.struct(F.lit(i).alias("_w"), group_key(cols).alias("_g")) for i, (_, cols) in enumerate(items)])
     base = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("_v"), F.explode(stacked).alias("_k"))
     counts = base.select("_k._w", "_k._g", "_v").groupBy("_w", "_g", "_v").agg(F.count(F.lit(1)).alias("cnt"))
-    pref = prefix_counts(counts, ["_w", "_g"], "_v", "cnt", buckets)
+    pref = prefix_counts(counts, ["_w", "_g"], "_v", "cnt")
     ranked = pref.select("_w", "_g", "_v", ((F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("n")).alias("_rank"))
     out = df
     for i, (name, cols) in enumerate(items):
@@ -247,11 +199,10 @@ def percent_ranks(df: DataFrame, value_col: str, groupings: dict[str, Sequence[s
     return out
 
 
-def column_percent_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_pct_rank",
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def column_percent_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "_pct_rank") -> DataFrame:
     """Tie-averaged percentile rank of each of ``cols`` within its own column, in one prefix-sum pass."""
     counts = distinct_counts(to_long(df, cols), ["column_name"])
-    pref = prefix_counts(counts, ["column_name"], "value", "cnt", buckets)
+    pref = prefix_counts(counts, ["column_name"], "value", "cnt")
     ranked = pref.select("column_name", "value", ((F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("n")).alias("_rank"))
     out = df
     for c in cols:

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from edgeline.functions.distributions import ks_pvalue
-from edgeline.functions.ordering import exact_quantiles_long, prefix_counts, to_long
+from edgeline.functions.ordering import exact_quantiles_long, quantiles_of, running_totals, to_long
 
 SHARE_FLOOR = 0.001
 DECILES = [i / 10 for i in range(11)]
@@ -105,25 +104,41 @@ def psi_table(long: DataFrame, keys: Sequence[str], side: str = "side", n_bins:
     return spark.createDataFrame(rows, schema)
 
 
-def ks_table(long: DataFrame, keys: Sequence[str], side: str = "side") -> DataFrame:
-    """Two-sample KS statistic and p-value per key from a long ``(keys..., side, value)`` table."""
-    keys = list(keys)
-    data = long.where(F.col("value").isNotNull())
-    counts = data.groupBy(*keys, "value").agg(
-        F.count_if(F.col(side) == "reference").alias("r"), F.count_if(F.col(side) == "current").alias("c")
-    )
-    pr = prefix_counts(counts, keys, "value", "r").withColumnRenamed("below", "_rb").withColumnRenamed("n", "_rn")
-    pc = prefix_counts(counts.select(*keys, "value", "c"), keys, "value", "c").select(
-        *keys, "value", F.col("below").alias("_cb"), F.col("n").alias("_cn")
-    )
-    j = pr.join(pc, [*keys, "value"])
-    gap = F.abs((F.col("_rb") + F.col("r")) / F.col("_rn") - (F.col("_cb") + F.col("c")) / F.col("_cn"))
-    stat = j.groupBy(*keys).agg(
-        F.max(gap).alias("ks_stat"), F.max("_rn").alias("n_reference"), F.max("_cn").alias("n_current")
-    )
-    return stat.withColumn(
-        "p_value", ks_pvalue(F.col("ks_stat"), F.col("n_reference").cast("double"), F.col("n_current").cast("double"))
-    )
+def kolmogorov(x: Column) -> Column:
+    """Probability that the Kolmogorov distribution exceeds ``x``.
+
+    The series 2 exp(-2 x²) - 2 exp(-8 x²) + ... needs few terms for a large ``x``, and its transformed one for a small ``x``.
+    """
+    large = sum(((-1) ** (j - 1) * 2 * F.exp(-2 * j * j * x * x) for j in range(1, 7)), F.lit(0.0))
+    below = sum((F.exp(-((2 * j - 1) ** 2) * math.pi**2 / 8 / (x * x)) for j in range(1, 7)), F.lit(0.0))
+    return F.when(x <= 0, 1.0).when(x < 1, 1 - math.sqrt(2 * math.pi) / x * below).otherwise(large)
+
+
+def compare_sides(long: DataFrame) -> DataFrame:
+    """PSI and Kolmogorov-Smirnov test of each column of a ``(column_name, side, value)`` table, with values on both sides.
+
+    Running totals of both sides over the distinct values give the distribution functions, the baseline's deciles, and the
+    counts between them.
+    """
+    sides = {"r": "reference", "c": "current"}
+    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(*[F.count_if(F.col("side") == s).alias(w) for w, s in sides.items()])
+    totals = running_totals(counts, ["column_name"], "value", list(sides)).where("n_r > 0 and n_c > 0")
+    gap = F.abs((F.col("below_r") + F.col("r")) / F.col("n_r") - (F.col("below_c") + F.col("c")) / F.col("n_c"))
+    tests = totals.groupBy("column_name").agg(F.max("n_r").alias("n_reference"), F.max("n_c").alias("n_current"), F.max(gap).alias("ks_stat"))
+
+    baseline = totals.where("r > 0").select("column_name", "value", F.col("r").alias("cnt"), F.col("below_r").alias("below"), F.col("n_r").alias("n"))
+    edges = quantiles_of(baseline, ["column_name"], DECILES).groupBy("column_name").agg(F.array_sort(F.collect_set("q")).alias("edges"))
+    last = F.size("edges") - 1
+    found = totals.join(edges, "column_name").withColumn("at", F.size(F.filter("edges", lambda e: e <= F.col("value"))) - 1)
+    binned = found.where((F.col("at") >= 0) & (F.col("value") <= F.col("edges")[last])).groupBy("column_name", F.least("at", last - 1).alias("at")).agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
+    bins = edges.where(last > 0).select("column_name", F.explode(F.sequence(F.lit(0), last - 1)).alias("at"))
+    shares = bins.join(binned, ["column_name", "at"], "left").join(tests, "column_name")
+    r, c = (F.greatest(F.coalesce(F.col(w), F.lit(0)) / F.col(n), F.lit(SHARE_FLOOR)) for w, n in (("r", "n_reference"), ("c", "n_current")))
+    psi = shares.groupBy("column_name").agg(F.sum((c - r) * F.ln(c / r)).alias("psi"))
+    n1, n2 = F.col("n_reference").cast("double"), F.col("n_current").cast("double")
+    return tests.join(psi, "column_name", "left").select(
+        "column_name", "n_reference", "n_current", F.coalesce("psi", F.lit(0.0)).alias("psi"), "ks_stat",
+        kolmogorov(F.col("ks_stat") * F.sqrt(n1 * n2 / (n1 + n2))).alias("ks_p_value"))
 
 
 def split_sides(df: DataFrame, ts: str, cutoff: str) -> Column:
@@ -131,26 +146,18 @@ def split_sides(df: DataFrame, ts: str, cutoff: str) -> Column:
 
 
 def drift_report(df: DataFrame, columns: Sequence[str], ts: str, cutoff: str) -> DataFrame:
-    """PSI and KS per present column; a column drifts on PSI >= 0.1 or KS p < 0.05."""
+    """PSI and KS test of each of ``columns`` before and from ``cutoff``; a column drifts on PSI >= 0.1 or KS p < 0.05.
+
+    Columns that are absent, or have no values on one side, give no row.
+    """
     present = [c for c in columns if c in df.columns]
-    side = split_sides(df, ts, cutoff)
-    long = to_long(df.withColumn("side", side), present, by=["side"])
-    psi = psi_table(long, ["column_name"])
-    ks = ks_table(long, ["column_name"])
-    both = psi.join(ks.select("column_name", "ks_stat", F.col("p_value").alias("ks_p_value")), "column_name")
-    both = both.where((F.col("n_reference") > 0) & (F.col("n_current") > 0))
-    drifted = (F.col("psi") >= 0.1) | F.coalesce(F.col("ks_p_value") < 0.05, F.lit(False))
-    out = both.select(
-        "column_name", "psi", psi_status(F.col("psi")).alias("status"), "ks_stat", "ks_p_value", drifted.alias("drifted")
-    )
-    n_drifted = F.sum(F.col("drifted").cast("int")).over(Window.partitionBy())
-    # one row per checked column
-    return out.select(
-        "*",
-        F.lit(len(columns)).alias("columns_checked"),
-        n_drifted.cast("int").alias("n_drifted"),
-        (n_drifted > 0).alias("overall_drift"),
-    )
+    long = to_long(df.withColumn("side", split_sides(df, ts, cutoff)), present, by=["side"])
+    drifted = (F.col("psi") >= 0.1) | (F.col("ks_p_value") < 0.05)
+    found = compare_sides(long).withColumn("drifted", drifted)
+    n_drifted = F.count_if("drifted").over(Window.partitionBy())  # one row for each column
+    return found.select(
+        "column_name", "n_reference", "n_current", "psi", psi_status(F.col("psi")).alias("status"), "ks_stat", "ks_p_value",
+        "drifted", n_drifted.cast("int").alias("n_drifted"), (n_drifted > 0).alias("overall_drift"))
 
 
 def performance_drift(df: DataFrame, value: str, by: Sequence[str], order: Sequence[str], window: int = 10,

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeline.functions.distributions import chi2_pvalue, f_pvalue, shapiro_wilk, t_pvalue
+from edgeline.functions.distributions import chi2_pvalue, f_pvalue, t_pvalue
 
 ALPHA = 0.05
 
@@ -161,24 +159,12 @@ def anova(df: DataFrame, value: str, group: str) -> DataFrame:
     )
 
 
-def normality_shapiro(df: DataFrame, value: str, group: str, order: str, cap: int = 5000) -> DataFrame:
-    """Shapiro-Wilk per group on the first ``cap`` non-null values by ``order``.
+def normality(df: DataFrame, value: str, group: str, least: int = 3) -> DataFrame:
+    """Jarque-Bera normality test of every group with at least ``least`` values, from the skewness and kurtosis of all of them.
 
-    ``row_number() <= cap`` is limited on each partition before the shuffle,
-    so every group ships at most ``cap`` values to its task.
+    Groups whose values are all equal have no skewness, so everything but ``n`` is null for them.
     """
-    data = df.where(F.col(value).isNotNull()).select(group, order, F.col(value).cast("double").alias("_v"))
-    first = data.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(order))).where(
-        F.col("_r") <= cap
-    )
-
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        vals = pdf["_v"].to_numpy(dtype=float)
-        w, p = shapiro_wilk(vals) if len(vals) >= 3 else (np.nan, np.nan)
-        return pd.DataFrame(
-            {group: [pdf[group].iloc[0]], "n": [len(vals)], "w_stat": [w], "p_value": [p]}
-        )
-
-    schema = f"{group} string, n bigint, w_stat double, p_value double"
-    out = first.select(group, "_v").groupBy(group).applyInPandas(test, schema)
-    return out.where(F.col("n") >= 3).withColumn("is_normal", F.col("p_value") > ALPHA)
+    moments = df.groupBy(group).agg(F.count(value).alias("n"), F.skewness(value).alias("skewness"), F.kurtosis(value).alias("kurtosis"))
+    jb = F.col("n") / 6 * (F.col("skewness") ** 2 + F.col("kurtosis") ** 2 / 4)
+    tested = moments.where(F.col("n") >= least).withColumn("jb_stat", jb).withColumn("p_value", F.exp(-F.col("jb_stat") / 2))
+    return tested.withColumn("is_normal", F.col("p_value") > ALPHA)

@@ -66,11 +66,25 @@ def anova(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.anova(table(spark, tables_dir, "players"), "fantasy_points", "position")
 
 
-def normality_shapiro(spark: SparkSession, tables_dir: str, cap: int = 5000) -> DataFrame:
-    """Shapiro-Wilk test of fantasy points per position on the first ``cap`` players by id."""
-    players = table(spark, tables_dir, "players").where(F.col("position").isNotNull())
-    out = S.normality_shapiro(players, "fantasy_points", "position", "player_id", cap)
-    return out.select("position", "n", "w_stat", "p_value", "is_normal")
+def normality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether fantasy points are normally distributed within each position."""
+    return S.normality(table(spark, tables_dir, "players"), "fantasy_points", "position")
+
+
+NORMALITY_SQL = """
+WITH m AS (SELECT position, avg(fantasy_points) AS mean FROM players GROUP BY 1),
+s AS (
+  SELECT position, count(fantasy_points) AS n, avg((fantasy_points - mean) ^ 2) AS m2,
+         avg((fantasy_points - mean) ^ 3) AS m3, avg((fantasy_points - mean) ^ 4) AS m4
+  FROM players JOIN m USING (position) GROUP BY 1
+),
+k AS (
+  SELECT position, n, CASE WHEN m2 > 0 THEN m3 / m2 ^ 1.5 END AS skewness, CASE WHEN m2 > 0 THEN m4 / m2 ^ 2 - 3 END AS kurtosis
+  FROM s WHERE n >= 3
+),
+j AS (SELECT *, n / 6 * (skewness ^ 2 + kurtosis ^ 2 / 4) AS jb_stat FROM k)
+SELECT position, n, skewness, kurtosis, jb_stat, exp(-jb_stat / 2) AS p_value, exp(-jb_stat / 2) > 0.05 AS is_normal FROM j
+"""
 
 
 def bootstrap_ci(spark: SparkSession, tables_dir: str, statistic: str = "mean",

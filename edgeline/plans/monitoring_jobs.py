@@ -10,7 +10,7 @@ from edgeline.operators import drift as D
 from edgeline.sources.tables import store_path, table
 
 CUTOFF = "2026-01-01 00:00:00"
-REPORT_COLUMNS = ["odds", "estimated_probability", "stake", "fee"]
+REPORT_COLUMNS = ["odds", "estimated_probability", "stake"]
 
 
 def _stake_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,17 +27,8 @@ def drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-sample KS test of bet stakes, current half-year against the earlier baseline."""
-    ks = D.ks_table(_stake_sides(spark, tables_dir), [])
-    return ks.select(
-        F.col("n_reference").cast("bigint"), F.col("n_current").cast("bigint"), "ks_stat", "p_value",
-        F.coalesce(F.col("p_value") < 0.05, F.lit(False)).alias("drifted"),
-    )
-
-
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PSI and KS per bet-slip column with drifted columns and an overall flag."""
+    """PSI and KS test per bet-slip column, current half-year against the earlier baseline."""
     return D.drift_report(table(spark, tables_dir, "bet_slips"), REPORT_COLUMNS, "placed_at", CUTOFF)
 
 

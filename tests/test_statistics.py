@@ -6,9 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from edgeline.functions import distributions as D
+from edgeline.operators.drift import drift_report, kolmogorov
+from edgeline.operators.stats import normality
 from edgeline.plans import analysis_jobs as AJ
+from edgeline.plans import monitoring_jobs as MO
 
 
 def test_tail_probabilities():
@@ -16,21 +20,6 @@ def test_tail_probabilities():
     assert D.f_upper(3.0, 2, 10) == pytest.approx(0.095367, abs=1e-6)
     assert D.chi2_upper(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-9)
     assert D.chi2_upper(10.0, 4) == pytest.approx(0.040428, abs=1e-6)
-    assert D.kolmogorov_sf(1.3580986393225505) == pytest.approx(0.05, abs=1e-9)
-
-
-def test_ks_exact_small_case():
-    # two samples of five with complete separation: 2 of the C(10, 5) orderings reach D = 1
-    assert D.ks_exact_two_sided(25, 5, 5) == pytest.approx(2 / 252, abs=1e-12)
-
-
-def test_shapiro_published_example():
-    w, p = D.shapiro_wilk([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
-    assert w == pytest.approx(0.78881, abs=1e-4)
-    assert p < 0.01
-    rng = np.random.default_rng(0)
-    assert D.shapiro_wilk(rng.normal(size=200))[1] > 0.01
-    assert D.shapiro_wilk(rng.exponential(size=200))[1] < 1e-4
 
 
 def test_ttest_independent_matches_numpy(spark, sf01):
@@ -80,8 +69,6 @@ def _stakes(d):
 
 
 def test_psi_matches_numpy(spark, sf01):
-    from edgeline.plans import monitoring_jobs as MO
-
     ref, cur = _stakes(sf01)
     edges = np.unique(np.quantile(ref, np.linspace(0, 1, 11)))
 
@@ -99,16 +86,41 @@ def test_psi_matches_numpy(spark, sf01):
     assert row.n_reference == len(ref) and row.n_current == len(cur)
 
 
-def test_ks_statistic_matches_numpy(spark, sf01):
-    from edgeline.plans import monitoring_jobs as MO
+def test_kolmogorov_published_values(spark):
+    want = {0.0: 1.0, 0.4: 0.997192, 0.82757: 0.5, 0.999999: 0.270000, 1.000001: 0.269999, 1.3580986393225505: 0.05, 1.6276: 0.01}
+    rows = spark.createDataFrame([(x,) for x in want], "x double").select("x", kolmogorov(F.col("x")).alias("p")).collect()
+    assert {r.x: r.p for r in rows} == pytest.approx(want, abs=2e-5)
 
-    ref, cur = _stakes(sf01)
+
+def _psi_and_ks(ref, cur):
+    edges = np.unique(np.quantile(ref, np.linspace(0, 1, 11)))
+    r, c = (np.maximum(np.histogram(x, edges)[0] / len(x), 0.001) if len(edges) > 1 else np.zeros(1) + 1 for x in (ref, cur))
     grid = np.union1d(ref, cur)
-    f1 = np.searchsorted(np.sort(ref), grid, side="right") / len(ref)
-    f2 = np.searchsorted(np.sort(cur), grid, side="right") / len(cur)
-    row = MO.drift_ks(spark, sf01).first()
-    assert row.ks_stat == pytest.approx(float(np.abs(f1 - f2).max()), abs=1e-12)
-    assert 0 <= row.p_value <= 1
+    one, two = (np.searchsorted(np.sort(x), grid, side="right") / len(x) for x in (ref, cur))
+    return float(((c - r) * np.log(c / r)).sum()), float(np.abs(one - two).max())
+
+
+def test_drift_report_matches_numpy(spark, sf01):
+    slips = pq.read_table(os.path.join(sf01, "bet_slips.parquet")).to_pandas()
+    rows = MO.drift_report(spark, sf01).collect()
+    assert sorted(r.column_name for r in rows) == ["estimated_probability", "odds", "stake"]
+    for r in rows:
+        early = slips.placed_at < pd.Timestamp("2026-01-01")
+        ref, cur = (slips.loc[side, r.column_name].dropna().to_numpy(float) for side in (early, ~early))
+        assert (r.n_reference, r.n_current) == (len(ref), len(cur))
+        assert (r.psi, r.ks_stat) == pytest.approx(_psi_and_ks(ref, cur), rel=1e-9)
+        assert r.drifted == (r.psi >= 0.1 or r.ks_p_value < 0.05) and r.n_drifted == sum(x.drifted for x in rows)
+
+
+def test_drift_of_odd_columns(spark):
+    """Values on one side only give no row, and a constant baseline has no bins."""
+    rows = [("2025-12-01", 1.0, 5.0, None), ("2025-12-02", None, 5.0, None)] + [("2026-02-01", None, float(v), 1.0) for v in range(9)]
+    df = spark.createDataFrame(rows, "at string, early double, steady double, late double").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    report = drift_report(df, ["early", "steady", "late", "absent"], "at", "2026-01-01")
+    got = report.collect()
+    assert [(r.column_name, r.n_reference, r.n_current, r.psi) for r in got] == [("steady", 2, 9, 0.0)]
+    assert got[0].ks_stat == pytest.approx(5 / 9) and not got[0].overall_drift
+    assert drift_report(df.limit(0), ["early", "late"], "at", "2026-01-01").count() == 0
 
 
 def test_chi_square_matches_numpy(spark, sf01):
@@ -170,15 +182,14 @@ def test_ab_test_matches_numpy(spark, sf01):
     assert row.recommendation == want
 
 
-def test_normality_uses_first_values_by_id(spark, sf01):
-    t = pq.read_table(os.path.join(sf01, "players.parquet")).to_pandas()
-    t = t[t.position.notna() & t.fantasy_points.notna()].sort_values("player_id")
-    got = {r.position: r for r in AJ.normality_shapiro(spark, sf01).collect()}
-    for pos, g in t.groupby("position"):
-        vals = g.fantasy_points.to_numpy()[:5000]
-        if len(vals) < 3:
-            assert pos not in got
-            continue
-        w, p = D.shapiro_wilk(vals)
-        assert got[pos].n == len(vals)
-        assert got[pos].w_stat == pytest.approx(w, rel=1e-12)
+def test_normality_of_all_values(spark):
+    pick = np.random.default_rng(2)
+    values = {"even": pick.normal(size=7000), "skewed": pick.exponential(size=7000), "same": np.full(5, 0.1), "few": np.arange(2.0)}
+    rows = [(g, float(v)) for g, some in values.items() for v in some] + [("even", None)]
+    got = {r.g: r for r in normality(spark.createDataFrame(rows, "g string, v double").repartition(7), "v", "g").collect()}
+    assert set(got) == {"even", "skewed", "same"} and got["even"].is_normal and not got["skewed"].is_normal
+    assert got["same"].n == 5 and got["same"].skewness is None and got["same"].p_value is None and got["same"].is_normal is None
+    for g in ("even", "skewed"):
+        z = (values[g] - values[g].mean()) / values[g].std()
+        want = (7000, (z**3).mean(), (z**4).mean() - 3, 7000 / 6 * ((z**3).mean() ** 2 + ((z**4).mean() - 3) ** 2 / 4))
+        assert (got[g].n, got[g].skewness, got[g].kurtosis, got[g].jb_stat) == pytest.approx(want, rel=1e-8)

@@ -77,6 +77,24 @@ def latest(recs: DataFrame, key: Sequence[Column | str], names: Sequence[str]) -
     return out.groupBy(*names).agg(best.alias("_b")).select(*names, "_b.rec", "_b.payload_id")
 
 
+def match_info(payloads: DataFrame) -> DataFrame:
+    """The cricket match of each usable match-info payload: its delivery, ``match_id``, names and scorecard.
+
+    Works on streams too, so repeated payloads stay. A scorecard entry that is no object has neither batsman nor runs.
+    """
+    envelope = F.when(F.ltrim("body").startswith("{"), F.from_json("body", "struct<status:string,data:string>"))
+    wanted = (F.col("provider") == "cricket") & (F.col("endpoint") == "match_info") & (F.col("http_status") == 200)
+    found = payloads.where(wanted).select("payload_id", "fetched_at", envelope.alias("env"))
+    found = found.where((F.col("env.status") == "success") & F.ltrim("env.data").startswith("{"))
+    match = F.from_json("env.data", "struct<id:string,name:string,tossWinner:string,scorecard:string>")
+    found = found.select("payload_id", "fetched_at", match.alias("match")).where(F.col("match.id").isNotNull())
+    entries = F.when(F.ltrim("match.scorecard").startswith("["), F.from_json("match.scorecard", "array<string>"))
+    card = F.transform(entries, lambda e: F.struct(
+        F.get_json_object(e, "$.batsman").alias("batsman"), F.get_json_object(e, "$.r").try_cast("int").alias("runs")))
+    return found.select("payload_id", "fetched_at", F.col("match.id").alias("match_id"), "match.name",
+                        F.col("match.tossWinner").alias("toss_winner"), card.alias("scorecard"))
+
+
 def iso_to_utc(text: Column) -> Column:
     """An ISO-8601 time with an optional offset or ``Z`` as zone-less UTC wall-clock time."""
     local = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)", 1)

@@ -1,13 +1,9 @@
 """Hourly drift monitoring of entry scores against a fixed baseline, as a stream.
 
-The baseline decile edges are computed once from the batch table.  The
-stream drops repeated entry ids with stateful de-duplication (the seen ids
-are in the checkpointed state store, so repeats and replays count once).
-Each micro-batch adds its per-(hour, bin)
-counts as a batch-keyed partial, recomputes PSI for the hours it touched
-from all partials (late rows land in their own hour, whatever their
-arrival), and appends an alert for each touched hour that drifts.  State is
-the table of additive counts; nothing is dropped for lateness.
+The baseline decile edges are computed once from the batch table. The stream drops repeated entry ids with stateful
+de-duplication, so repeats and replays count once. Each micro-batch adds its counts per hour and bin, then recomputes all hours
+of the days it touched: late rows land in their own hour, whatever their arrival. Results and alerts are one table keyed by day,
+in which a touched day replaces its former rows.
 """
 
 from __future__ import annotations
@@ -69,43 +65,51 @@ def baseline_shares(spark: SparkSession, edges: list[float], reference: DataFram
     return [max(counts.get(i, 0) / n, SHARE_FLOOR) for i in range(len(edges) - 1)]
 
 
+def with_alerts(hours: DataFrame) -> DataFrame:
+    """Add ``alert``, a warning for each drifted hour and null for the others."""
+    start = F.col("window_start").cast("string")
+    details = F.create_map(F.lit("window_start"), start, F.lit("psi"), F.col("psi").cast("string"), F.lit("n"), F.col("n").cast("string"))
+    message = F.concat(F.lit("Entry score drift in hour "), start, F.lit(": PSI "), F.format_number("psi", 3))
+    alert = F.struct(F.lit("warning").alias("level"), F.lit("drift_monitor").alias("source"), message.alias("message"),
+                     details.alias("details"), F.localtimestamp().alias("created_at"))
+    return hours.withColumn("alert", F.when(F.col("drifted"), alert))
+
+
 def monitor_batch(spark: SparkSession, out_root: str, edges: list[float], ref: list[float]):
+    """Add a batch's counts, then replace the hours of every day that it touches, with their alerts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.cache()
-        scored = fresh.where(F.col("total_score").isNotNull())
+        scored = batch.where(F.col("total_score").isNotNull())
         counts = scored.groupBy(
             hour_start(F.col("entry_time")).alias("window_start"),
             bin_index(F.col("total_score"), edges).alias("bin"),
         ).agg(F.count(F.lit(1)).alias("cnt"))
         write_batch(counts, out_root, "counts", batch_id)
-        touched = counts.select("window_start").distinct()
-        all_counts = read_batches(spark, out_root, "counts", COUNT_SCHEMA).join(touched, "window_start", "left_semi")
-        drifted = window_psi(all_counts, ref).where(F.col("drifted"))
-        alerts = drifted.select(
-            F.lit("warning").alias("level"),
-            F.lit("drift_monitor").alias("source"),
-            F.concat(F.lit("Entry score drift in hour "), F.col("window_start").cast("string"),
-                     F.lit(": PSI "), F.format_number("psi", 3)).alias("message"),
-            F.create_map(F.lit("window_start"), F.col("window_start").cast("string"),
-                         F.lit("psi"), F.col("psi").cast("string"), F.lit("n"), F.col("n").cast("string")).alias("details"),
-            F.localtimestamp().alias("created_at"),
-        )
-        write_batch(alerts, out_root, "alerts", batch_id)
-        fresh.unpersist()
+        day = F.to_date("window_start")
+        written = read_batches(spark, out_root, "counts", COUNT_SCHEMA).withColumn("day", day)
+        touched = written.where(F.col("batch") == batch_id).select("day").distinct()
+        hours = with_alerts(window_psi(written.join(touched, "day", "left_semi"), ref)).withColumn("day", day)
+        hours.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out_root}/hours")
 
     return handle
 
 
+def drift_hours(spark: SparkSession, out_root: str) -> DataFrame:
+    """All hours monitored so far, each with its current alert or null."""
+    none = with_alerts(spark.createDataFrame([], RESULT_SCHEMA))
+    return read_batches(spark, out_root, "hours", none.schema)
+
+
+def drift_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The alerts in force: one for each hour that drifts, however many batches brought its entries."""
+    return drift_hours(spark, out_root).where(F.col("alert").isNotNull()).select("alert.*")
+
+
 def run_drift_monitor(spark: SparkSession, folder: str, out_root: str, checkpoint: str, edges: list[float],
-                      reference: DataFrame, cutoff: str, file: str = "user_entries.parquet") -> DataFrame:
+                      reference: DataFrame, cutoff: str, file: str = "user_entries.parquet",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream entries from ``cutoff`` on, maintain hourly bin counts and alerts; return PSI per hour."""
     ref = baseline_shares(spark, edges, reference)
-    stream = table_stream(spark, f"{folder}/{file}", ENTRY_SCHEMA).where(
+    stream = table_stream(spark, f"{folder}/{file}", ENTRY_SCHEMA, max_files_per_trigger).where(
         F.col("entry_time") >= F.lit(cutoff).cast("timestamp_ntz")).dropDuplicates(["entry_id"])
     run_to_completion(stream, monitor_batch(spark, out_root, edges, ref), checkpoint, "drift_monitor")
-    counts = read_batches(spark, out_root, "counts", COUNT_SCHEMA)
-    if not ref:
-        return counts.groupBy("window_start").agg(F.sum("cnt").cast("bigint").alias("n")).select(
-            "window_start", "n", F.lit(0.0).alias("psi"), psi_status(F.lit(0.0)).alias("status"), F.lit(False).alias("drifted"))
-    return window_psi(counts, ref)
-
+    return drift_hours(spark, out_root).drop("alert")

@@ -46,6 +46,12 @@ def timestamp_columns(df: DataFrame, include_date: bool = False) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]
 
 
+def number(text: str | Column) -> Column:
+    """A text as a double, null unless it is a decimal number. A cast would also take ``NaN``, ``Infinity`` and ``7d``."""
+    c = col_of(text)
+    return F.when(F.trim(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+
+
 def safe_div(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as double, null when either side is null or ``den`` is 0."""
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeline.functions.columns import NUMERIC_TYPES, string_columns
+from edgeline.functions.columns import NUMERIC_TYPES, number, string_columns
 from edgeline.functions.ordering import exact_quantiles, mode_value, to_long
 
 
@@ -37,12 +37,12 @@ def dedupe(df: DataFrame, subset: Sequence[str] | None = None, order: Sequence[C
 
 
 def null_report(df: DataFrame, threshold_pct: float = 50.0) -> DataFrame:
-    """``(column_name, null_pct, kept)`` for every column in one aggregation."""
+    """``(column_name, null_pct, kept)`` for every column in one aggregation; an empty table has no nulls."""
     n = F.count(F.lit(1))
     stats = df.agg(n.alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_x{i}") for i, c in enumerate(df.columns)])
     rows = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), (F.col(f"_x{i}") * 100.0 / F.col("_n")).alias("null_pct"))
+            F.struct(F.lit(c).alias("column_name"), F.coalesce(F.try_divide(F.col(f"_x{i}") * 100.0, "_n"), F.lit(0.0)).alias("null_pct"))
             for i, c in enumerate(df.columns)
         ]
     )
@@ -121,7 +121,7 @@ def infer_text_types(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         aggs += [
             F.count_if(present).alias(f"_n{i}"),
             F.count_if(present & x.try_cast("bigint").isNull()).alias(f"_i{i}"),
-            F.count_if(present & x.try_cast("double").isNull()).alias(f"_d{i}"),
+            F.count_if(present & number(x).isNull()).alias(f"_d{i}"),
             F.count_if(present & x.try_cast("timestamp_ntz").isNull()).alias(f"_t{i}"),
         ]
     stats = df.agg(*aggs)

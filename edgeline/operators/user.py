@@ -119,3 +119,15 @@ def user_features(profiles: DataFrame, entries: DataFrame | None = None, as_of:
     if entries is not None:
         out = join_entry_stats(out, entries)
     return out
+
+
+def risk_inputs(requests: DataFrame) -> DataFrame:
+    """The risk model's six inputs for users known only by ``total_entries``, ``win_rate``, ``total_wagered`` and ``roi``.
+
+    Fewer entries than one count as one in the average fee. What depends on a null figure is null.
+    """
+    entries, wagered, roi = (F.col(c).cast("double") for c in ("total_entries", "total_wagered", "roi"))
+    return requests.select(
+        "user_id", entries.alias("total_entries"), F.col("win_rate").cast("double").alias("win_rate"),
+        (wagered / F.when(entries < 1, 1.0).otherwise(entries)).alias("avg_entry_fee"), wagered.alias("total_wagered"),
+        (wagered * (1 + roi)).alias("total_won"), (wagered * roi).alias("net_profit"))

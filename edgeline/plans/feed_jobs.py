@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgeline.functions.columns import number
 from edgeline.sources import feeds as FD
 from edgeline.sources.tables import fresh_path, table
 
@@ -57,7 +58,7 @@ def f1_laps(spark: SparkSession, tables_dir: str, session_key: int | None = None
             driver_number: int | None = None, lap_number: int | None = None) -> DataFrame:
     """Lap times per session, driver and lap; unparsable durations are null."""
     out = _latest(spark, tables_dir, "f1", "laps", FD.F1_LAP, ["session_key", "driver_number", "lap_number"]).select(
-        "session_key", "driver_number", "lap_number", F.col("rec.lap_duration").try_cast("double").alias("lap_duration")
+        "session_key", "driver_number", "lap_number", number("rec.lap_duration").alias("lap_duration")
     )
     for col, val in (("session_key", session_key), ("driver_number", driver_number), ("lap_number", lap_number)):
         if val is not None:
@@ -175,7 +176,7 @@ def cricket_players(spark: SparkSession, tables_dir: str, search: str = "ka") ->
     out = _latest(spark, tables_dir, "cricket", "players_search", FD.CRICKET_PLAYER, ["id"], FD.SUCCESS)
     res = out.select(F.col("id").alias("player_id"), "rec.name", "rec.country")
     if search:
-        res = res.where(F.lower(F.upper("name")).contains(search.upper().lower()))
+        res = res.where(F.translate(F.lower(F.upper("name")), "ς", "σ").contains(search.upper().lower().replace("ς", "σ")))
     return res
 
 
@@ -261,6 +262,26 @@ def odds_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SPORT_KEYS = {
+    "nba": "basketball_nba",
+    "nfl": "americanfootball_nfl",
+    "mlb": "baseball_mlb",
+    "nhl": "icehockey_nhl",
+    "epl": "soccer_epl",
+    "cricket_ipl": "cricket_ipl",
+    "cricket_test": "cricket_test_match",
+    "cricket_odi": "cricket_odi",
+    "cricket_t20": "cricket_international_t20",
+    "mma": "mma_mixed_martial_arts",
+}
+
+
+def odds_for_sport(spark: SparkSession, tables_dir: str, sport: str = "nba", markets: str = "h2h") -> DataFrame:
+    """Odds of one sport, by its short name or its key in the feed, for a comma-separated list of markets."""
+    wanted = [m.strip() for m in markets.split(",")]
+    return odds_flatten(spark, tables_dir).where((F.col("sport") == SPORT_KEYS.get(sport, sport)) & F.col("market").isin(wanted))
+
+
 def event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest home and away score per event, matched by team name (last matching entry wins)."""
     out = _latest(spark, tables_dir, "odds", "scores", FD.ODDS_SCORE, ["id"])

@@ -198,3 +198,33 @@ FROM players p LEFT JOIN nn USING (player_id)
 def player_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All player features on the cleaned game log joined to player attributes."""
     return P.player_features(table(spark, tables_dir, "player_game_logs"), table(spark, tables_dir, "players"))
+
+
+def player_season_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Averages per player and season over the games they played in, with playing time read from its text."""
+    stats = ["pts", "ast", "reb", "stl", "blk", "turnover", "fantasy_points"]
+    lines = clean_lines(spark, tables_dir, ["stat_id", "game_id", "player_id", "season", "updated_at", "min", *stats])
+    time = F.trim("min")
+    seconds = F.regexp_extract(time, "^([0-9]+):([0-5][0-9])$", 2).try_cast("double") / 60
+    minutes = F.when(time.rlike("^[0-9]+(:[0-5][0-9])?$"), F.substring_index(time, ":", 1).try_cast("double") + F.coalesce(seconds, F.lit(0.0)))
+    played = lines.withColumn("minutes", minutes).withColumns({c: F.when(F.col("minutes") > 0, F.col(c)) for c in [*stats, "minutes"]})
+    return played.groupBy("player_id", "season").agg(
+        F.count("minutes").alias("games"), F.avg("minutes").alias("minutes_avg"), *[F.avg(c).alias(f"{c}_avg") for c in stats],
+        F.try_divide(36 * F.sum("fantasy_points"), F.sum("minutes")).alias("fantasy_points_per_36"))
+
+
+PLAYER_SEASON_AVERAGES_SQL = f"""
+WITH {CLEAN_LINES_SQL},
+m AS (
+  SELECT *, CASE WHEN regexp_full_match(trim("min"), '[0-9]+:[0-5][0-9]')
+                   THEN split_part(trim("min"), ':', 1)::DOUBLE + split_part(trim("min"), ':', 2)::DOUBLE / 60
+                 WHEN regexp_full_match(trim("min"), '[0-9]+') THEN trim("min")::DOUBLE ELSE 0 END AS minutes
+  FROM lines
+),
+p AS (SELECT * FROM m WHERE minutes > 0),
+k AS (SELECT DISTINCT player_id, season FROM lines)
+SELECT k.player_id, k.season, count(p.stat_id) AS games, avg(minutes) AS minutes_avg, avg(pts) AS pts_avg, avg(ast) AS ast_avg,
+  avg(reb) AS reb_avg, avg(stl) AS stl_avg, avg(blk) AS blk_avg, avg(turnover) AS turnover_avg, avg(fantasy_points) AS fantasy_points_avg,
+  36 * sum(fantasy_points) / sum(minutes) AS fantasy_points_per_36
+FROM k LEFT JOIN p ON p.player_id = k.player_id AND p.season = k.season GROUP BY 1, 2
+"""

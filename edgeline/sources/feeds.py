@@ -60,10 +60,15 @@ def raw_items(base: DataFrame, shape: str = ARRAY) -> DataFrame:
     return base.select("payload_id", "fetched_at", F.posexplode(items).alias("pos", "raw"))
 
 
-def records(payloads: DataFrame, provider: str, endpoint: str, record: T.StructType, shape: str = ARRAY) -> DataFrame:
-    """``(payload_id, fetched_at, pos, rec)`` for every object record of every valid payload."""
+def records(payloads: DataFrame, provider: str, endpoint: str, record: T.StructType, shape: str = ARRAY,
+            raw: bool = False) -> DataFrame:
+    """``(payload_id, fetched_at, pos, rec)`` for every object record of every valid payload.
+
+    With ``raw``, ``rec`` also holds the record's JSON text under that name.
+    """
     items = raw_items(landed(payloads, provider, endpoint), shape)
-    rec = F.when(F.ltrim(F.col("raw")).startswith("{"), F.from_json("raw", record))
+    parsed = F.from_json("raw", record)
+    rec = F.when(F.ltrim(F.col("raw")).startswith("{"), parsed.withField("raw", F.col("raw")) if raw else parsed)
     return items.select("payload_id", "fetched_at", "pos", rec.alias("rec")).where(F.col("rec").isNotNull())
 
 
@@ -147,6 +152,16 @@ F1_INTERVAL = struct(b("session_key"), i("driver_number"), s("date"), s("gap_to_
 F1_WEATHER = struct(b("session_key"), s("date"), d("air_temperature"), d("track_temperature"), d("humidity"))
 F1_RACE_CONTROL = struct(b("session_key"), s("date"), s("category"), s("flag"), s("message"), i("driver_number"))
 
+# Records that sessions deliver again and again. Numbers delivered as text are null.
+SESSION_RECORDS = {
+    "position": F1_POSITION,
+    "pit": struct(b("session_key"), i("driver_number"), s("date"), i("lap_number"), d("pit_duration")),
+    "intervals": struct(b("session_key"), i("driver_number"), s("date"), d("gap_to_leader"), d("interval")),
+    "weather": struct(b("session_key"), s("date"), d("air_temperature"), d("track_temperature"), d("humidity"), d("pressure"),
+                      d("rainfall"), d("wind_speed"), d("wind_direction")),
+    "race_control": F1_RACE_CONTROL,
+}
+
 CRICKET_MATCH = struct(s("id"), s("name"), s("status"), s("venue"), s("date"), s("dateTimeGMT"), s("matchType"),
                        T.StructField("teams", T.ArrayType(T.StringType())),
                        T.StructField("score", T.ArrayType(T.StringType())),

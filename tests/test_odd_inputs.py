@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeline.functions.components import connected_components
+from edgeline.operators.cleaning import clean, drop_sparse_columns, infer_text_types
 from edgeline.operators.player import add_value_metrics
 from edgeline.operators.segmentation import dbscan
-from edgeline.operators.user import add_risk_rules
+from edgeline.operators.user import add_risk_rules, risk_inputs
+from edgeline.plans.feed_jobs import cricket_players, odds_flatten, odds_for_sport
 from edgeline.sources.featurestore import content_checksum
 from edgeline.sources.feeds import iso_to_utc
 from edgeline.sources.tables import fresh_path
+from edgeline.streaming.feed_ingest import PAYLOAD_SCHEMA
 from edgeline.streaming.common import read_batches, run_to_completion, table_stream, write_batch
 
 
@@ -56,3 +59,37 @@ def test_components_of_long_chains(spark, length):
 def test_dbscan_joins_a_long_chain(spark):
     points = spark.createDataFrame([(i, i * 0.2, 0.0, 0.0) for i in range(400)], "user_id long, x double, y double, z double")
     assert {r.cluster for r in dbscan(points, ["x", "y", "z"], min_samples=3).collect()} == {0}
+
+
+def test_text_that_only_looks_like_numbers(spark):
+    df = spark.createDataFrame([("7d", "1e3", "5", "NaN"), ("14d", "-.5", "6", "1")], "a string, b string, c string, d string")
+    assert {r.column_name: r.inferred_type for r in infer_text_types(df).collect()} == {"a": "string", "b": "double", "c": "bigint", "d": "string"}
+
+
+def test_cleaning_an_empty_table(spark):
+    df = spark.createDataFrame([], "user_id long, name string, joined timestamp_ntz")
+    assert drop_sparse_columns(df).columns == df.columns
+    result = clean(df)
+    assert result.data.count() == 0 and result.report.first().rows_removed == 0
+
+
+def test_player_search_folds_the_final_sigma(spark, tmp_path):
+    body = '{"status": "success", "data": [{"id": "1", "name": "Νίκος"}, {"id": "2", "name": "ΝΊΚΟΣ Α"}, {"id": "3", "name": "Nikos"}]}'
+    row = (1, "cricket", "players_search", "{}", dt.datetime(2026, 1, 1), 200, body)
+    spark.createDataFrame([row], PAYLOAD_SCHEMA).write.parquet(f"{tmp_path}/feed_payloads.parquet")
+    for search in ("οσ", "ΟΣ", "ος"):
+        assert {r.player_id for r in cricket_players(spark, str(tmp_path), search).collect()} == {"1", "2"}
+
+
+def test_odds_by_short_name(spark, sf01):
+    rows = sorted(map(str, odds_for_sport(spark, sf01).collect()))
+    assert rows and rows == sorted(map(str, odds_for_sport(spark, sf01, "basketball_nba").collect()))
+    assert rows == sorted(map(str, odds_flatten(spark, sf01).where("sport = 'basketball_nba' and market = 'h2h'").collect()))
+    assert odds_for_sport(spark, sf01, "curling").count() == 0
+
+
+def test_risk_inputs_from_four_figures(spark):
+    df = spark.createDataFrame([(1, 0.5, 200.0, 0, 0.1), (2, None, 50.0, 4, None)], "user_id long, win_rate double, total_wagered double, total_entries long, roi double")
+    one, two = risk_inputs(df).orderBy("user_id").collect()
+    assert tuple(one) == pytest.approx((1, 0, 0.5, 200, 200, 220, 20))
+    assert tuple(two) == (2, 4.0, None, 12.5, 50.0, None, None)

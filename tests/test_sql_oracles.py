@@ -10,6 +10,7 @@ from edgeline.plans import monitoring_jobs as MO
 from edgeline.plans import profile_jobs as PJ
 from edgeline.plans import report_jobs as RJ
 from edgeline.plans import user_jobs as UJ
+from edgeline.plans import player_jobs, settlement_jobs
 from oracle import assert_same_rows
 
 CASES = [
@@ -99,3 +100,18 @@ CASES3 = [
 def test_analysis_matches_sql(spark, sf01, odd_dir, job, sql):
     for d in (sf01, odd_dir):
         assert_same_rows(job(spark, d), d, sql)
+
+
+CASES4 = [
+    (AJ.normality, AJ.NORMALITY_SQL),
+    (player_jobs.player_season_averages, player_jobs.PLAYER_SEASON_AVERAGES_SQL),
+    (settlement_jobs.contest_settlement, settlement_jobs.CONTEST_SETTLEMENT_SQL),
+    (settlement_jobs.user_profile_rebuild, settlement_jobs.USER_PROFILE_REBUILD_SQL),
+    (settlement_jobs.bettor_ledger, settlement_jobs.BETTOR_LEDGER_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES4, ids=[c[0].__name__ for c in CASES4])
+def test_settlement_and_averages_match_sql(spark, sf01, odd_dir, job, sql):
+    for d in (sf01, odd_dir):
+        assert_same_rows(job(spark, d), d, sql)

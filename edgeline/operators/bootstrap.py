@@ -1,121 +1,82 @@
 """Bootstrap confidence intervals with Poisson resampling weights.
 
-Resampling n rows with replacement is approximated by giving every row an
-independent Poisson(1) weight per replicate (Chamandy et al., 2012).  The
-weight is a pure function of (row key, replicate, seed), computed from a
-64-bit hash, so results do not depend on partitioning or row order and the
-same seed reproduces them.  Rows are expanded by replicate inside the map
-stage and immediately partially aggregated per (group, replicate), so only
-``groups x replicates`` partial sums cross the shuffle.
+Resampling n rows with replacement is approximated by giving every row an independent Poisson(1) weight per replicate
+(Chamandy et al., 2012). The weights of equal values add up to one Poisson draw with their count as mean, so values are counted
+first and each distinct one is drawn once per replicate. Draws are seeded by chunks of values, which depend only on the values:
+the same seed gives the same result however the rows are partitioned.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeline.sources.tables import ensure_checkpoint_dir
+
 DEFAULT_REPLICATES = 10_000
 MIN_REPLICATES = 200
+CHUNK = 4000  # distinct values drawn together
 
 
-def _poisson1_cdf(kmax: int = 20) -> list[float]:
-    """Cumulative probabilities P(K <= k) of a Poisson(1) variable for k = 0..kmax."""
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(kmax + 1):
-        if k > 0:
-            term /= k
-        total += term
-        out.append(total)
-    return out
-
-
-POISSON1_CDF = _poisson1_cdf()
-
-
-def poisson_weight(key: Column, replicate: Column, seed: int) -> Column:
-    """Poisson(1) draw from the uniform ``hash(key, replicate, seed) / 2^63`` by inverse CDF."""
-    h = F.xxhash64(key, replicate, F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    u = h.cast("double") / F.lit(float(2**63))
-    w = None
-    for k, c in enumerate(POISSON1_CDF):
-        w = F.when(u <= F.lit(c), F.lit(k)) if w is None else w.when(u <= F.lit(c), F.lit(k))
-    return w.otherwise(F.lit(len(POISSON1_CDF)))
-
+@cache
+def _small_counts() -> np.ndarray:
+    """Poisson draws by mean (rows, 0 to 32) and by 65,536 even steps of probability."""
+    k = np.arange(1, 128)
+    below = np.stack([np.exp(-n) * np.cumsum(np.append(1, np.cumprod(n / k))) for n in range(33)])
+    steps = (np.arange(65536) + 0.5) / 65536
+    return np.stack([np.searchsorted(row, steps) for row in below]).astype(float)
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
-_MIX2 = np.uint64(0x94D049BB133111EB)
 
+def _weights(counts: np.ndarray, replicates: int, seed: Sequence[int], block: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of replicates with a Poisson weight for each value (row) and replicate (column)."""
+    rng, small = np.random.default_rng(seed), counts <= 32
+    for start in range(0, replicates, block):
+        reps = np.arange(start, min(start + block, replicates))
+        drawn = np.empty((len(counts), len(reps)))
+        steps = rng.integers(0, 65536, (small.sum(), len(reps)))
+        drawn[small] = _small_counts().ravel()[counts[small, None] * 65536 + steps]
+        drawn[~small] = rng.poisson(counts[~small, None].astype(float), ((~small).sum(), len(reps)))
+        yield reps, drawn
 
-def _splitmix(z: np.ndarray) -> np.ndarray:
-    z = (z ^ (z >> np.uint64(30))) * _MIX1
-    z = (z ^ (z >> np.uint64(27))) * _MIX2
-    return z ^ (z >> np.uint64(31))
 
+def resampled(counts: DataFrame, replicates: int, seed: int, sums: bool) -> DataFrame:
+    """Draws for each ``(_g, _x, _n)`` row of ``counts``, a group's distinct value and its count.
 
-def numpy_poisson_weights(key_hash: np.ndarray, reps: np.ndarray) -> np.ndarray:
-    """Poisson(1) weights for every (row, replicate): a pure function of the row hash and replicate."""
-    with np.errstate(over="ignore"):
-        z = key_hash.astype(np.uint64)[:, None] + (reps.astype(np.uint64)[None, :] + np.uint64(1)) * _GOLDEN
-        u = (_splitmix(z) >> np.uint64(11)).astype(np.float64) * (1.0 / float(2**53))
-    return np.searchsorted(np.asarray(POISSON1_CDF), u, side="left").astype(np.float64)
-
-
-def replicate_sums(data: DataFrame, by: Sequence[str], replicates: int, seed: int, chunk: int = 500) -> DataFrame:
-    """Per (group, replicate) weighted sums ``_sw, _swx, _swx2`` from Poisson weights.
-
-    Each task expands only its own rows, in blocks of ``chunk`` replicates, and
-    emits one partial row per group and replicate; Spark then adds the
-    partials, so the shuffle carries groups x replicates rows per task.
+    With ``sums``, they come as one row per group, replicate and chunk of values: ``_w``, ``_wx`` and ``_wx2``, the sums of the
+    weights and of their products with the value and its square. Otherwise each value drawn has a row with its weight ``_w``.
     """
-    by = list(by)
-    keyed = data.select(*[F.to_json(F.struct(*by)).alias("_g")] if by else [F.lit("").alias("_g")],
-                        F.xxhash64(F.col("_key"), F.lit(seed)).alias("_kh"), "_x")
-
-    def expand(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            codes, groups = pd.factorize(pdf["_g"])
-            x = pdf["_x"].to_numpy(dtype=np.float64)
-            kh = pdf["_kh"].to_numpy(dtype=np.int64).view(np.uint64)
-            onehot = np.zeros((len(x), len(groups)))
-            onehot[np.arange(len(x)), codes] = 1.0
-            for start in range(0, replicates, chunk):
-                reps = np.arange(start, min(start + chunk, replicates))
-                w = numpy_poisson_weights(kh, reps)
-                sw = w.T @ onehot
-                swx = (w * x[:, None]).T @ onehot
-                swx2 = (w * (x * x)[:, None]).T @ onehot
-                gi, ri = np.meshgrid(np.arange(len(groups)), np.arange(len(reps)))
-                yield pd.DataFrame({
-                    "_g": np.asarray(groups, dtype=object)[gi.ravel()],
-                    "_rep": reps[ri.ravel()].astype(np.int32),
-                    "_sw": sw.ravel(),
-                    "_swx": swx.ravel(),
-                    "_swx2": swx2.ravel(),
-                })
-
-    parts = keyed.mapInPandas(expand, "_g string, _rep int, _sw double, _swx double, _swx2 double")
-    sums = parts.groupBy("_g", "_rep").agg(F.sum("_sw").alias("_sw"), F.sum("_swx").alias("_swx"),
-                                           F.sum("_swx2").alias("_swx2"))
-    if not by:
-        return sums.drop("_g")
-    schema = data.select(*by).schema
-    return sums.withColumn("_gs", F.from_json("_g", schema)).select(
-        *[F.col(f"_gs.{c}").alias(c) for c in by], "_rep", "_sw", "_swx", "_swx2"
-    )
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    chunks = counts.count() // (CHUNK if sums else CHUNK // 20) + 1  # a row for each draw takes more room
+
+    def draw(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_g", "_x"])
+        groups, own = np.unique(pdf["_g"].to_numpy(str), return_inverse=True)
+        x, drawn = pdf["_x"].to_numpy(), []
+        member = (np.arange(len(groups))[:, None] == own).astype(float)
+        for reps, w in _weights(pdf["_n"].to_numpy(), replicates, [seed, key[0]]):
+            if sums:
+                totals = [((member * f) @ w).ravel() for f in (1, x, x * x)]
+                drawn.append(pd.DataFrame({"_g": np.repeat(groups, len(reps)), "_rep": np.tile(reps, len(groups)), **dict(zip(("_w", "_wx", "_wx2"), totals))}))
+            else:
+                row, rep = np.nonzero(w)
+                drawn.append(pd.DataFrame({"_g": pdf["_g"].to_numpy()[row], "_rep": reps[rep], "_x": x[row], "_w": w[row, rep].astype(int)}))
+        return pd.concat(drawn)
+
+    columns = "_w double, _wx double, _wx2 double" if sums else "_x double, _w long"
+    chunk = F.pmod(F.xxhash64("_g", "_x"), F.lit(chunks)).alias("_chunk")
+    # few rows, but much work for each: keep Spark from joining the partitions
+    return counts.select("*", chunk).repartition(chunks, "_chunk").groupBy("_chunk").applyInPandas(draw, f"_g string, _rep int, {columns}")
 
 
 def bootstrap_ci(
     df: DataFrame,
     value: str,
-    key: str,
     by: Sequence[str] = (),
     statistic: str = "mean",
     replicates: int = DEFAULT_REPLICATES,
@@ -125,38 +86,27 @@ def bootstrap_ci(
     """Point estimate, standard error and percentile interval of a statistic per group.
 
     ``statistic`` is mean, median or std (population); anything else means mean.
-    ``key`` must identify rows uniquely.
     """
     if replicates < MIN_REPLICATES:
         raise ValueError(f"use at least {MIN_REPLICATES} replicates")
     stat = statistic if statistic in ("mean", "median", "std") else "mean"
-    data = df.where(F.col(value).isNotNull()).select(*by, key, F.col(value).cast("double").alias("_x"))
+    group = F.to_json(F.struct(*by), {"ignoreNullFields": "false"}) if by else F.lit("")
+    data = df.where(F.col(value).isNotNull()).select(*by, group.alias("_g"), F.col(value).cast("double").alias("_x"))
     x = F.col("_x")
-    if stat == "mean":
-        point = data.groupBy(*by).agg(F.count(x).alias("n"), F.avg(x).alias("point_estimate"))
-    elif stat == "median":
-        point = data.groupBy(*by).agg(F.count(x).alias("n"), F.percentile(x, 0.5).alias("point_estimate"))
-    else:
-        point = data.groupBy(*by).agg(F.count(x).alias("n"), F.stddev_pop(x).alias("point_estimate"))
-
+    exact = {"mean": F.avg(x), "median": F.percentile(x, 0.5), "std": F.stddev_pop(x)}[stat]
+    point = data.groupBy("_g", *by).agg(F.count(x).alias("n"), exact.alias("point_estimate"))
+    drawn = resampled(data.groupBy("_g", "_x").agg(F.count("*").alias("_n")), replicates, seed, stat != "median")
     if stat == "median":
-        reps = data.select(
-            *by, "_x", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_rep"), key
-        ).withColumn("_w", poisson_weight(F.col(key), F.col("_rep"), seed)).where(F.col("_w") > 0)
-        per_rep = reps.groupBy(*by, "_rep").agg(F.percentile(x, 0.5, F.col("_w")).alias("_s"))
+        per_rep = drawn.groupBy("_g", "_rep").agg(F.percentile(x, 0.5, F.col("_w")).alias("_s"))
     else:
-        sums = replicate_sums(data.withColumnRenamed(key, "_key"), by, replicates, seed)
-        mean = F.col("_swx") / F.col("_sw")
-        if stat == "mean":
-            per_rep = sums.select(*by, "_rep", mean.alias("_s"))
-        else:
-            var = F.greatest(F.col("_swx2") / F.col("_sw") - mean * mean, F.lit(0.0))
-            per_rep = sums.select(*by, "_rep", F.sqrt(var).alias("_s"))
+        w, wx, wx2 = (F.sum(c) for c in ("_w", "_wx", "_wx2"))
+        mean = F.try_divide(wx, w)
+        spread = F.sqrt(F.greatest(F.try_divide(wx2, w) - mean * mean, F.lit(0.0)))
+        per_rep = drawn.groupBy("_g", "_rep").agg((mean if stat == "mean" else spread).alias("_s"))
     lo, hi = (1 - ci) / 2, 1 - (1 - ci) / 2
-    spread = per_rep.groupBy(*by).agg(
+    spread = per_rep.groupBy("_g").agg(
         F.stddev_pop("_s").alias("std_error"),
         F.percentile("_s", lo).alias("ci_low"),
         F.percentile("_s", hi).alias("ci_high"),
     )
-    out = point.join(spread, list(by), "left") if by else point.crossJoin(spread)
-    return out.select(*by, "n", "point_estimate", "std_error", "ci_low", "ci_high")
+    return point.join(spread, "_g", "left").select(*by, "n", "point_estimate", "std_error", "ci_low", "ci_high")

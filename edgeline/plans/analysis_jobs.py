@@ -93,7 +93,7 @@ def bootstrap_ci(spark: SparkSession, tables_dir: str, statistic: str = "mean",
     entries = table(spark, tables_dir, "user_entries").distinct().where(F.col("total_score").isNotNull())
     contests = table(spark, tables_dir, "contests").select("contest_id", "sport")
     data = entries.select("entry_id", "contest_id", "total_score").join(contests, "contest_id")
-    return B.bootstrap_ci(data, "total_score", "entry_id", by=["sport"], statistic=statistic,
+    return B.bootstrap_ci(data, "total_score", by=["sport"], statistic=statistic,
                           replicates=replicates, seed=seed)
 
 

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeline.functions import distributions as D
+from edgeline.models.isolation_forest import sample_for_trees
+from edgeline.operators.bootstrap import bootstrap_ci
 from edgeline.operators.drift import drift_report, kolmogorov
 from edgeline.operators.stats import normality
 from edgeline.plans import analysis_jobs as AJ
@@ -61,6 +63,34 @@ def test_bootstrap_within_contract_bounds(spark, sf001):
         assert abs(r.ci_high - (v.mean() + 1.96 * se)) <= 0.5 * r.std_error
 
 
+@pytest.mark.parametrize("statistic", ["mean", "median", "std"])
+def test_bootstrap_of_repeated_values(spark, statistic):
+    """Intervals agree with plain resampling, whatever the partitions; a group of nulls has no row."""
+    pick = np.random.default_rng(1)
+    values = np.round(pick.gamma(2, 3, size=400), 1)
+    rows = [("a", float(v)) for v in values] + [(None, 2.0)] * 5 + [("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    results = [{r.g: tuple(r)[1:] for r in bootstrap_ci(df.repartition(n), "v", ["g"], statistic, 1000).collect()} for n in (1, 7)]
+    assert set(results[0]) == {"a", None} and all(results[0][g] == pytest.approx(results[1][g], rel=1e-12) for g in results[0])
+    n, point, error, low, high = results[0]["a"]
+    of = getattr(np, statistic)
+    again = of(pick.choice(values, (4000, len(values))), axis=1)
+    assert (n, point) == (400, pytest.approx(of(values)))
+    assert error == pytest.approx(again.std(), rel=0.15)
+    assert (low, high) == pytest.approx(np.quantile(again, [0.025, 0.975]), abs=0.5 * error)
+
+
+def test_rows_are_sampled_evenly_for_trees(spark):
+    """Each tree gets its number of rows, and no row or tree is preferred."""
+    df = spark.range(20_000).withColumn("x", F.rand(1))
+    pairs = sample_for_trees(df, "id", 20_000, 50, 64, 7).toPandas()
+    assert not pairs.duplicated(["id", "tree"]).any() and (pairs.tree.value_counts() == 64).all() and pairs.tree.nunique() == 50
+    assert pairs.id.mean() == pytest.approx(10_000, abs=600)
+    assert pairs.id.value_counts().value_counts()[2] == pytest.approx(20_000 * 0.16**2 / 2 * np.exp(-0.16), rel=0.3)
+    small = sample_for_trees(df.limit(10), "id", 10, 5, 64, 7)
+    assert small.groupBy("tree").count().where("count = 10").count() == 5
+
+
 def _stakes(d):
     t = pq.read_table(os.path.join(d, "bet_slips.parquet")).to_pandas()
     t = t[t.stake.notna()]

@@ -96,7 +96,7 @@ def monitor_batch(spark: SparkSession, out_root: str, edges: list[float], ref: l
 def drift_hours(spark: SparkSession, out_root: str) -> DataFrame:
     """All hours monitored so far, each with its current alert or null."""
     none = with_alerts(spark.createDataFrame([], RESULT_SCHEMA))
-    return read_batches(spark, out_root, "hours", none.schema)
+    return read_batches(spark, out_root, "hours", none.schema).drop("day")
 
 
 def drift_alerts(spark: SparkSession, out_root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from edgeline.functions.columns import clip, safe_div
 from edgeline.functions.ordering import exact_quantiles, percent_ranks
+from edgeline.sources.tables import ensure_checkpoint_dir
 
 LINE_KEY = ("game_id", "player_id")
 GAME_ORDER = ("game_date", "game_id")
@@ -175,6 +176,7 @@ def player_features(logs: DataFrame, players: DataFrame) -> DataFrame:
     out = add_consistency_window(out)
     out = add_trend(out)
     out = out.join(attrs, "player_id", "left")
-    # the ranks and the salary median read this twice more; keep it instead of recomputing the windows
-    out = add_value_metrics(out.persist())
+    # the ranks and the salary median read this twice more; write it instead of recomputing the windows
+    ensure_checkpoint_dir(out.sparkSession)
+    out = add_value_metrics(out.checkpoint())
     return add_ranks(out)

@@ -232,6 +232,27 @@ def nba_games(spark: SparkSession, tables_dir: str, dates: Sequence[str] | None
     return res
 
 
+def nba_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, losses, points, streak and conference rank of every team per season, from final games outside the playoffs."""
+    games = nba_games(spark, tables_dir).where("status = 'Final' and not coalesce(postseason, false) and season is not null and home_score <> visitor_score")
+    sides = F.array(*[
+        F.struct(F.col(f"{own}_team").alias("team"), F.col(f"{own}_score").alias("scored"), F.col(f"{other}_score").alias("conceded"))
+        for own, other in (("home", "visitor"), ("visitor", "home"))])
+    played = games.select("season", "date", "game_id", F.inline(sides)).where(F.col("team").isNotNull()).withColumn("won", F.col("scored") > F.col("conceded"))
+    latest = Window.partitionBy("season", "team").orderBy(F.desc_nulls_last("date"), F.desc("game_id"))  # one team's games of one season
+    played = played.withColumn("last_won", F.first("won").over(latest))
+    played = played.withColumn("changed", F.count_if(F.col("won") != F.col("last_won")).over(latest))
+    streak = F.count_if(F.col("changed") == 0) * F.when(F.first("last_won"), 1).otherwise(-1)
+    standings = played.groupBy("season", "team").agg(
+        F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"), F.avg("scored").alias("points_for"),
+        F.avg("conceded").alias("points_against"), streak.cast("int").alias("streak"))
+    conferences = nba_teams(spark, tables_dir).groupBy(F.col("full_name").alias("team")).agg(F.min_by("conference", "team_id").alias("conference"))
+    ranked = standings.join(conferences, "team", "left").withColumn("win_pct", F.col("wins") / (F.col("wins") + F.col("losses")))
+    rank = F.rank().over(Window.partitionBy("season", "conference").orderBy(F.desc("win_pct")))  # the teams of one conference
+    return ranked.select("season", "team", "conference", "wins", "losses", "win_pct", "points_for", "points_against", "streak",
+                         F.when(F.col("conference").isNotNull(), rank).alias("conference_rank"))
+
+
 def nba_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player box-score lines; the game may be delivered as an object or a bare id."""
     out = _latest(spark, tables_dir, "nba", "stats", FD.NBA_STAT, ["id"], FD.DATA)

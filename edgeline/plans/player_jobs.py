@@ -200,6 +200,45 @@ def player_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.player_features(table(spark, tables_dir, "player_game_logs"), table(spark, tables_dir, "players"))
 
 
+GAME_FEATURES = [
+    "game_id", "player_id", "position", *[f"{c}_rolling_{w}" for c in P.ROLLING_STATS for w in P.ROLLING_WINDOWS], "fp_mean", "fp_std",
+    "consistency_score", "floor", "ceiling", "upside_ratio", "trend_3g", "trend_5g", "points_per_dollar", "value_score", "salary_tier",
+    "position_rank", "overall_rank",
+]
+
+
+def player_game_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The features of every box-score line without its raw columns; players without a position have no rank in it."""
+    rank = F.when(F.col("position").isNotNull(), F.col("position_rank"))
+    return player_features(spark, tables_dir).withColumn("position_rank", rank).select(*GAME_FEATURES)
+
+
+PLAYER_GAME_FEATURES_SQL = f"""
+WITH {CLEAN_LINES_SQL},
+v AS (
+  SELECT l.game_id, l.player_id, l.salary, l.fantasy_points AS f, position, l.fantasy_points / nullif(l.salary, 0) AS ppd
+  FROM lines l LEFT JOIN players p ON p.player_id = l.player_id
+),
+s AS (SELECT avg(ppd) AS mu, nullif(stddev_samp(ppd), 0) AS sd, quantile_cont(salary, 0.5) AS m FROM v),
+k AS (
+  SELECT *, (rank() OVER (ORDER BY f) - 1 + (count(*) OVER (PARTITION BY f) + 1) / 2.0) / count(*) OVER () AS overall_rank,
+    (rank() OVER (PARTITION BY position ORDER BY f) - 1 + (count(*) OVER (PARTITION BY position, f) + 1) / 2.0)
+      / count(*) OVER (PARTITION BY position) AS in_position
+  FROM v
+),
+a AS (
+  SELECT game_id, player_id, position, ppd AS points_per_dollar, (ppd - mu) / sd AS value_score, overall_rank,
+    CASE WHEN position IS NOT NULL THEN in_position END AS position_rank,
+    CASE WHEN salary IS NULL OR salary <= 0 THEN NULL WHEN salary <= 0.6 * m THEN 'budget' WHEN salary <= m THEN 'mid'
+         WHEN salary <= 1.4 * m THEN 'premium' ELSE 'elite' END AS salary_tier
+  FROM k CROSS JOIN s
+)
+SELECT {", ".join(GAME_FEATURES)}
+FROM a JOIN ({PLAYER_ROLLING_SQL}) r USING (game_id, player_id) JOIN ({PLAYER_TREND_SQL}) t USING (game_id, player_id)
+JOIN ({PLAYER_CONSISTENCY_SQL}) c USING (player_id)
+"""
+
+
 def player_season_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Averages per player and season over the games they played in, with playing time read from its text."""
     stats = ["pts", "ast", "reb", "stl", "blk", "turnover", "fantasy_points"]

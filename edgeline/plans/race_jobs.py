@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeline.plans.feed_jobs import f1_laps, f1_stints
+from edgeline.plans.feed_jobs import f1_drivers, f1_laps, f1_stints
 from edgeline.sources import feeds as FD
 from edgeline.sources.tables import fresh_path, table
 
@@ -91,3 +91,17 @@ def f1_stint_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.regr_slope("lap_duration", "lap_number").alias("fade"))
     found = stints.join(pace, [*driver, "stint_number"], "left")
     return found.select(*driver, "stint_number", "compound", F.coalesce("timed_laps", F.lit(0)).alias("timed_laps"), "avg_lap", "best_lap", "fade")
+
+
+def f1_driver_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places gained, lap pace and pit stops of every driver in every session that any of these feeds knows them from."""
+    driver = ["session_key", "driver_number"]
+    names = f1_drivers(spark, tables_dir).select(*driver, "full_name", "team_name")
+    places = f1_positions(spark, tables_dir).groupBy(*driver).agg(*[
+        f("position", F.when(F.col("position").isNotNull(), F.col("date"))).alias(name) for name, f in (("first_position", F.min_by), ("last_position", F.max_by))])
+    laps = f1_laps(spark, tables_dir).groupBy(*driver).agg(F.count("*").alias("laps"), F.min("lap_duration").alias("best_lap"), F.avg("lap_duration").alias("avg_lap"))
+    stops = f1_pit_stops(spark, tables_dir).groupBy(*driver).agg(F.count("*").alias("pit_stops"), F.sum("pit_duration").alias("pit_time"))
+    found = names.join(places, driver, "full").join(laps, driver, "full").join(stops, driver, "full")
+    return found.select(
+        *driver, "full_name", "team_name", "first_position", "last_position", (F.col("first_position") - F.col("last_position")).alias("places_gained"),
+        F.coalesce("laps", F.lit(0)).alias("laps"), "best_lap", "avg_lap", F.coalesce("pit_stops", F.lit(0)).alias("pit_stops"), F.coalesce("pit_time", F.lit(0.0)).alias("pit_time"))

@@ -80,6 +80,37 @@ def test_stint_pace(spark, sf01):
         assert r.fade == (pytest.approx(np.polyfit(some.lap_number, some.lap_duration, 1)[0], abs=1e-6) if len(some) > 1 else None)
 
 
+def test_driver_results(spark, sf01):
+    sheets = {(r.session_key, r.driver_number): r for r in race_jobs.f1_driver_results(spark, sf01).collect()}
+    places, laps, stops = (job(spark, sf01).toPandas() for job in (race_jobs.f1_positions, feed_jobs.f1_laps, race_jobs.f1_pit_stops))
+    names = feed_jobs.f1_drivers(spark, sf01).toPandas()
+    key = ["session_key", "driver_number"]
+    assert set(sheets) == {k for t in (places, laps, stops, names) for k in t[key].itertuples(index=False, name=None)}
+    assert sum(r.laps for r in sheets.values()) == len(laps) and sum(r.pit_stops for r in sheets.values()) == len(stops)
+    for k, some in places.dropna().sort_values("date").groupby(key):
+        first, last = some.position.iloc[0], some.position.iloc[-1]
+        assert (sheets[k].first_position, sheets[k].last_position, sheets[k].places_gained) == (first, last, first - last)
+    for k, some in stops.groupby(key):
+        assert sheets[k].pit_time == pytest.approx(some.pit_duration.sum())
+
+
+def test_standings(spark, sf01):
+    games = feed_jobs.nba_games(spark, sf01).toPandas()
+    games = games[(games.status == "Final") & ~games.postseason.eq(True) & games.season.notna() & games.home_score.notna() & games.visitor_score.notna() & (games.home_score != games.visitor_score)]
+    played = {}
+    for g in games.sort_values(["date", "game_id"], na_position="first").itertuples():
+        for team, won in ((g.home_team, g.home_score > g.visitor_score), (g.visitor_team, g.visitor_score > g.home_score)):
+            if team is not None:
+                played.setdefault((g.season, team), []).append(won)
+    rows = {(r.season, r.team): r for r in feed_jobs.nba_standings(spark, sf01).collect()}
+    assert set(rows) == set(played) and rows
+    for k, won in played.items():
+        run = len(won) - next((i + 1 for i in reversed(range(len(won))) if won[i] != won[-1]), 0)
+        assert (rows[k].wins, rows[k].losses, rows[k].streak) == (sum(won), len(won) - sum(won), run if won[-1] else -run)
+        better = [r for r in rows.values() if (r.season, r.conference) == (k[0], rows[k].conference) and r.win_pct > rows[k].win_pct]
+        assert rows[k].conference_rank == (len(better) + 1 if rows[k].conference else None)
+
+
 def test_laps_that_are_no_numbers(spark, tmp_path):
     lap = lambda n, duration: {"session_key": 1, "driver_number": 4, "lap_number": n, "lap_duration": duration}
     land(spark, tmp_path, "laps", [[lap(1, 90.5), lap(2, "NaN"), lap(3, "90d"), lap(4, "91.5"), lap(5, ""), lap(6, "Infinity")]])

@@ -104,6 +104,7 @@ def test_analysis_matches_sql(spark, sf01, odd_dir, job, sql):
 
 CASES4 = [
     (AJ.normality, AJ.NORMALITY_SQL),
+    (player_jobs.player_game_features, player_jobs.PLAYER_GAME_FEATURES_SQL),
     (player_jobs.player_season_averages, player_jobs.PLAYER_SEASON_AVERAGES_SQL),
     (settlement_jobs.contest_settlement, settlement_jobs.CONTEST_SETTLEMENT_SQL),
     (settlement_jobs.user_profile_rebuild, settlement_jobs.USER_PROFILE_REBUILD_SQL),

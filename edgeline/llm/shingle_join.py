@@ -228,7 +228,8 @@ def similar_texts(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> D
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     signed = stored(numbered.mapInArrow(partial(_sign, words=words, similarity=similarity, counts=lambda: often.value), "row long, doc_id long, text_key binary, n long, digest binary, bits binary, rare array<bigint>"), "signed")
     one = F.min(F.struct("doc_id", "text_key"))
-    sets = stored(signed.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("doc_id").alias("doc_id"), one.alias("one"), *(F.first(c).alias(c) for c in ("n", "bits", "rare"))), "sets")
+    sets = stored(signed.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("doc_id").alias("doc_id"), one.alias("one")), "sets")
+    whole = signed.join(sets.select(F.col("set").alias("row")), "row", "left_semi").withColumnRenamed("row", "set")
 
     def shingles(wanted: DataFrame) -> DataFrame:
         keys = stored(sets.join(wanted, "set", "left_semi").select("set", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key")), "wanted")
@@ -236,13 +237,13 @@ def similar_texts(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> D
         return stored(chosen.mapInArrow(partial(_sets, words=words), "set long, shingles binary").dropDuplicates(["set"]), "shingles")
 
     # most similar sets share one of their three rarest shingles; after that, only shingles of several groups matter
-    held = sets.select("set", "n", F.explode(F.slice("rare", 1, 3)).alias("shingle"))
+    held = whole.select("set", "n", F.explode(F.slice("rare", 1, 3)).alias("shingle"))
     none = spark.createDataFrame([], "node long, component long")
-    groups = joined(size_tiles(held, similarity), none, sets.select("set", "bits"), shingles, similarity)
-    grouped = sets.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    groups = joined(size_tiles(held, similarity), none, whole.select("set", "bits"), shingles, similarity)
+    grouped = whole.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     held = grouped.select("set", "n", "component", F.explode("rare").alias("shingle"))
     apart = held.selectExpr("*", "min(component) over (partition by shingle) as low", "max(component) over (partition by shingle) as high").where("low < high")
-    groups = joined(size_tiles(stored(apart.select("shingle", "set", "n"), "shared"), similarity), groups, sets.select("set", "bits"), shingles, similarity)
+    groups = joined(size_tiles(stored(apart.select("shingle", "set", "n"), "shared"), similarity), groups, whole.select("set", "bits"), shingles, similarity)
 
     classes = sets.select("set", "digest", "doc_id").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     named = classes.join(classes.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("digest", "component_id")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,23 +49,47 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).to_pylist()
 
 
+#: A word's hash is a polynomial of one random value for each of its bytes, modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words between ASCII white space, and for each text where its words end."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    chosen = coded.indices.to_numpy()
-    there = np.fromiter(map(bool, distinct), bool, len(distinct))[chosen]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[chosen[there]]
-    ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
-    return hashes, np.concatenate([[0], np.cumsum(there)])[ends]
+    texts = texts.cast(pa.large_binary())
+    upto = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    data = np.frombuffer(data, np.uint8)[upto[0] : upto[-1]] if data else np.zeros(0, np.uint8)
+    upto = upto - upto[0]
+    inside = np.concatenate([[False], ~SPACE[data], [False]])
+    cut = np.zeros(len(data) + 1, bool)  # where one text ends and the next begins
+    cut[upto] = True
+    begins = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
+    stops = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
+    size = 1 << len(data).bit_length()
+    values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * _powers(BASE, size)[: len(data)])])
+    hashes = mixed((total[stops] - total[begins]) * _powers(pow(BASE, -1, 2**64), size)[begins])
+    return hashes, np.searchsorted(begins, upto[1:])
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers, itself a power of two, of ``base`` modulo 2**64."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < count:
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), 2**64))])
+    return powers
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit integers spread evenly over their range."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
+    values = values ^ values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:

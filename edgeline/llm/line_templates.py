@@ -66,7 +66,8 @@ def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3
 
     Lines of more than ``passage`` words are also dropped if they stand word for word in an earlier document.
 
-    Near copies of a document count as one document and are treated alike, so they stay near copies. The first line is in the
+    Near copies of a document count as one document and are treated alike, so they stay near copies; only documents with
+    lines that could recur are grouped. The first line is in the
     document with the smallest id, and in its near copies, so no template is lost to the corpus. ``constant`` is the least
     share of a template's tokens that must be fixed. Columns stay as they are, but for ``text`` and, if there is one,
     ``n_chars``. All documents stay, those left empty too; null texts stay null. Repeated rows are treated alike.
@@ -74,15 +75,21 @@ def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3
     """
     ident = [F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_key()).alias("hash")]
     keyed = docs.select(F.struct("*").alias("row"), *ident)
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
     lines = docs.select(*ident, F.posexplode(F.split(whole_text(), "\n")).alias("at", "text"))
     hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line"), F.when(F.size(t) > passage, F.xxhash64(F.array_join(words(F.col("text")), " "))).alias("passage")))
     places = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), hashes.alias("h")).select("id", "hash", "at", "raw", "h.*")
-    hashed = near_copies(docs).select(F.col("doc_id").alias("of"), F.xxhash64("text_key").alias("of_hash"), "class_id").distinct()
-    groups = hashed.select("of", "of_hash", F.coalesce("class_id", "of_hash").alias("group"))
-    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
-    places = stored(places.where("leaf is not null").join(groups, same).drop("of", "of_hash"), "line_places")
+    places = stored(places.where("leaf is not null"), "line_places")
+    shared = F.min("hash") < F.max("hash")
+    full = places.groupBy("leaf").agg(F.count("*").alias("n"), shared.alias("shared")).where(F.col("shared") & (F.col("n") >= documents))
+    copied = places.where("passage is not null").groupBy("passage").agg(shared.alias("shared")).where("shared")
+    places, long = places.join(full.select("leaf"), "leaf"), places.join(copied.select("passage"), "passage")
+    holders = places.select("hash").union(long.select("hash")).distinct()
+    some = docs.select("doc_id", "text").join(holders, F.xxhash64(text_key()) == F.col("hash"), "left_semi")
+    hashed = near_copies(some).select(F.col("doc_id").alias("of"), F.xxhash64("text_key").alias("of_hash"), "class_id").distinct()
+    groups = stored(hashed.select("of", "of_hash", F.coalesce("class_id", "of_hash").alias("group")), "line_groups")
+    places, long = (stored(p.join(groups, same).drop("of", "of_hash"), "grouped_lines") for p in (places, long))
     recurring = recurring_lines(places, lines.select(F.xxhash64("text").alias("raw"), "text"), documents, constant)
-    long = places.where("passage is not null")
     shared = long.groupBy("passage").agg(F.count_distinct("group").alias("have")).where("have > 1").select("passage")
     columns = ["id", "hash", "group", "at", "template"]
     found = places.join(recurring, "line").select(*columns).union(long.join(shared, "passage").withColumn("template", F.xxhash64(F.lit("passage"), "passage")).select(*columns))

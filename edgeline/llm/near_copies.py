@@ -2,8 +2,9 @@
 
 Each distinct shingle of a text, weighted by how often it occurs, sends arrivals of a Poisson process to random registers
 of the text's signature. A register keeps the shingle that came first. Two texts agree on a register with a probability
-that is their probability Jaccard similarity. Texts that agree on a whole band of registers are then compared by their
-shingle sets.
+that is their probability Jaccard similarity. A text that repeats shingles has a second signature in which each of them
+weighs 1, so that it also meets the texts with nearly the same set. Texts that agree on a whole band of registers are then
+compared by their shingle sets.
 """
 
 from __future__ import annotations
@@ -23,43 +24,62 @@ from edgeline.sources.tables import table
 GOLDEN = 0x9E3779B97F4A7C15
 
 
+def distinct_shingles(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text by 40 bits of their hashes, the text each is from, and how often it occurs there."""
+    held = np.sort(owner.astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24))
+    first = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]])[: len(held)])
+    return held[first] << np.uint64(24), (held[first] >> np.uint64(40)).astype(np.int64), np.diff(np.append(first, len(held)))
+
+
 def signatures(shingles: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
     """ProbMinHash signatures, one row for each text; a text without shingles has zeros.
 
     In each round every shingle has its next arrival, in a time drawn from its own hash. It stops once it comes later
     than all registers of its text were taken.
     """
-    order = np.lexsort((shingles, owner))
-    shingles, owner = shingles[order], owner[order]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(owner) > 0) | (shingles[1:] != shingles[:-1])])[: len(owner)])
-    weight = np.diff(np.append(first, len(owner))).astype(float)
-    shingles, owner = shingles[first], owner[first]
+    shingles, owner, weight = distinct_shingles(shingles, owner)
+    shingles = mixed(shingles)
     taken, kept = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
     time, step = np.zeros(len(shingles)), 0
     while len(shingles):
-        step += 1
-        drawn = mixed(shingles + np.uint64(step * GOLDEN % 2**64))
-        time = time - np.log((drawn >> np.uint64(11)).astype(float) / 2**53 + 2**-54) / weight
+        turns = step + 1 + np.arange(max(1, min(64, 20_000 // len(shingles))), dtype=np.uint64)[:, None]  # several at once for the last few
+        step += len(turns)
+        drawn = mixed(shingles + turns * np.uint64(GOLDEN))
+        waits = -np.log((drawn >> np.uint64(11)).astype(float) / 2**53 + 2**-54) / weight
+        times = np.cumsum(np.concatenate([time[None], waits]), axis=0)[1:]
         place = owner * registers + (mixed(drawn) % np.uint64(registers)).astype(np.int64)
-        np.minimum.at(taken, place, time)
-        won = taken[place] == time
-        kept[place[won]] = shingles[won]
-        live, at = np.unique(owner, return_inverse=True)
-        early = time < taken.reshape(texts, registers)[live].max(axis=1)[at]
+        np.minimum.at(taken, place.ravel(), times.ravel())
+        turn, won = np.nonzero(taken[place] == times)
+        kept[place[turn, won]] = shingles[won]
+        time = times[-1]
+        early = time < taken.reshape(texts, registers).max(axis=1)[owner]
         shingles, owner, weight, time = shingles[early], owner[early], weight[early], time[early]
     return kept.reshape(texts, registers)
 
 
+def _buckets(shingles: np.ndarray, owner: np.ndarray, texts: int, bands: int, rows: int) -> np.ndarray:
+    """A hash of each band of each text's signature."""
+    kept = signatures(shingles, owner, texts, bands * rows).reshape(texts, bands, rows)
+    total = np.tile(np.arange(bands, dtype=np.uint64), (texts, 1))
+    for i in range(rows):
+        total = mixed(total * np.uint64(3) + kept[:, :, i])
+    return total.view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in text_slices(batch.column("text")):
             shingles, owner = shingle_hashes(texts, words)
-            kept = signatures(shingles, owner, len(texts), bands * rows).reshape(len(texts), bands, rows)
-            total = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
-            for i in range(rows):
-                total = mixed(total * np.uint64(3) + kept[:, :, i])
-            some = np.isin(np.arange(len(texts)), owner)
-            found = [t if s else [] for t, s in zip(total.view(np.int64).tolist(), some)]
+            found = [[]] * len(texts)
+            buckets = _buckets(shingles, owner, len(texts), bands, rows)
+            for i in np.unique(owner).tolist():
+                found[i] = buckets[i].tolist()
+            once, holder, times = distinct_shingles(shingles, owner)
+            repeating = np.unique(holder[times > 1])
+            chosen = np.isin(holder, repeating)
+            at = np.searchsorted(repeating, holder[chosen])
+            for i, more in zip(repeating.tolist(), _buckets(once[chosen], at, len(repeating), bands, rows).tolist()):
+                found[i] = sorted({*found[i], *more})
             yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, len(texts)) for c in ("doc_id", "text_key")), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "text_key", "buckets"])
 
 
@@ -168,7 +188,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, bands:
 
     One row per document: ``doc_id``, ``class_id`` (the smallest id of its class), ``class_size``, and ``text_key``, the
     first 16 bytes of its text's SHA-256. With 24 bands of 5 registers, a pair at the threshold meets in a band with a
-    probability of 0.9999.
+    probability of 0.9999, also where one of them repeats a passage.
 
     Equal texts are always in one class, null and empty ones too. A text without words is like no other. In a class
     without any id, ``class_id`` is null.

@@ -72,6 +72,17 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((one == two).mean() - exact) < 0.04
 
 
+def test_copies_that_repeat_a_passage_are_found(spark):
+    pick = random.Random(5)
+    texts = {}
+    for i in range(100):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(440)]
+        texts[2 * i] = " ".join(words)
+        texts[2 * i + 1] = " ".join(words[:200] + words[160:200] * 20 + words[200:])
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies(df).collect()} == {i: i - i % 2 for i in texts}
+
+
 def test_query(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     assert {r.doc_id: r.class_id for r in near_copy_classes(spark, sf001).collect()} == classes(texts)

@@ -99,12 +99,17 @@ def in_article(path: Column) -> Column:
     return path.rlike(r"(?:^|/)(?:article|main)(?:[./]|$)")
 
 
-def _entropy(rows: DataFrame, value: str) -> DataFrame:
-    """How evenly each node's values are spread: from 0 (all the same) to 1 (all different, or only one)."""
-    values = rows.groupBy("host", "path", value).agg(F.count("*").alias("n"))
+def _entropy(rows: DataFrame) -> DataFrame:
+    """How evenly each ``node``'s values are spread: from 0 (all the same) to 1 (all different, or only one)."""
+    values = rows.groupBy("node", "value").agg(F.count("*").alias("n"))
     n, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
     entropy = F.when(n > 1, (F.log(n) - spread / n) / F.log(n)).otherwise(1.0)
-    return values.groupBy("host", "path").agg(n.alias("n"), F.greatest(entropy, F.lit(0.0)).alias("importance"))
+    return values.groupBy("node").agg(n.alias("n"), F.greatest(entropy, F.lit(0.0)).alias("importance"))
+
+
+def node(path: Column | str) -> Column:
+    """Hash of an element's place in the merged tree of its host."""
+    return F.xxhash64("host", path)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -112,17 +117,21 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     Importance is the entropy of the node's texts over its pages, from 0 (all the same) to 1 (all different). A node on a
     single page has 1. ``branch`` is the highest importance in the node's branch, where the entropy of each node's
-    sequences of child nodes counts too; a heading is part of the branch that it heads. Pages of a host with equal articles, or without one with equal blocks, count as
-    one, so copies of a page don't make it unimportant.
+    sequences of child nodes counts too; a heading is part of the branch that it heads. Pages of a host with equal articles,
+    or without one with equal blocks, count as one, so copies of a page don't make it unimportant. Of texts, only hashes are
+    shuffled.
     """
     article = F.filter("blocks", lambda b: in_article(b["path"]))
     page = F.xxhash64(F.when(F.size(article) > 0, article).otherwise(F.col("blocks")))
-    distinct = pages.select("host", "blocks", "elements", page.alias("page")).dropDuplicates(["host", "page"])
-    texts = _entropy(distinct.select("host", F.explode("blocks").alias("b")).select("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text")), "text")
-    elements = _entropy(distinct.select("host", F.explode("elements").alias("e")).select("host", "e.*"), "children")
+    texts = F.transform("blocks", lambda b: F.struct(node(b["path"]).alias("node"), F.xxhash64(b["text"]).alias("value")))
+    elements = F.transform("elements", lambda e: F.struct(node(e["path"]).alias("node"), e["children"].alias("value")))
+    hashed = pages.select("host", page.alias("page"), texts.alias("texts"), elements.alias("elements"))
+    distinct = stored(hashed.dropDuplicates(["host", "page"]).select("texts", "elements"), "page_hashes")
+    paths = stored(pages.select("host", F.explode("elements.path").alias("path")).distinct().withColumn("node", node("path")), "page_paths")
+    texts, elements = (_entropy(distinct.select(F.inline(c))).join(paths, "node").drop("node") for c in ("texts", "elements"))
     steps = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
-    branches = texts.union(elements).select("host", F.explode(above).alias("path"), "importance").groupBy("host", "path").agg(F.max("importance").alias("branch"))
+    branches = texts.unionByName(elements).select("host", F.explode(above).alias("path"), "importance").groupBy("host", "path").agg(F.max("importance").alias("branch"))
     nodes = texts.drop("n").join(elements.select("host", "path", F.col("n").alias("pages")), ["host", "path"])
     whole = F.regexp_replace("path", r"/h[1-6](?:\.[^/]*)?$", "")
     return nodes.withColumn("whole", whole).join(branches.withColumnRenamed("path", "whole"), ["host", "whole"]).drop("whole")
@@ -139,12 +148,13 @@ def is_noise(path: Column, importance: Column, linked: Column, repeated: Column,
     return named | header | F.when(inside, repeated).otherwise((importance < least) | (linked > 0.5))
 
 
-def extract_text(pages: DataFrame, least: float = 0.3, many: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, least: float = 0.3, many: int = 10, sent: int = 1_000_000) -> DataFrame:
     """The article of each page: ``page_id``, ``url`` and ``text``, its blocks joined by an empty line.
 
     Branches are removed where ``is_noise`` says so, those inside articles if at least ``many`` distinct pages of the host
     have them and hardly differ there. If a page has an ``article`` or ``main`` element with text, only what is
-    in there counts. Null and empty pages give the empty text; pages without a host share one tree; repeated rows stay.
+    in there counts. Up to ``sent`` nodes of noise, 8 bytes each, are sent to all tasks; if there are more, pages are
+    shuffled by host to meet them. Null and empty pages give the empty text; pages without a host share one tree; repeated rows stay.
     """
     source = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     parsed = source.mapInArrow(_parse, f"page_id {dict(pages.dtypes)['page_id']}, url string, blocks array<struct<path:string,text:string,linked:bigint>>, elements array<struct<path:string,children:bigint>>")
@@ -153,9 +163,11 @@ def extract_text(pages: DataFrame, least: float = 0.3, many: int = 10) -> DataFr
     share = parsed.select("host", F.explode("blocks").alias("b")).groupBy("host", F.col("b.path").alias("path")).agg((F.sum("b.linked") / F.sum(F.length("b.text"))).alias("share"))
     tree = style_tree(parsed).join(share, ["host", "path"])
     repeated = (F.col("branch") < least) & (F.col("pages") >= many)
-    noise = tree.where(is_noise(F.col("path"), F.col("importance"), F.col("share"), repeated, least)).groupBy("host").agg(F.collect_set("path").alias("noise"))
-    cleaned = parsed.join(noise, "host", "left").withColumn("noise", F.coalesce("noise", F.array().cast("array<string>")))
-    kept = cleaned.select("page_id", "url", F.filter("blocks", lambda b: ~F.array_contains("noise", b["path"])).alias("kept"))
+    noise = tree.where(is_noise(F.col("path"), F.col("importance"), F.col("share"), repeated, least)).groupBy("host").agg(F.collect_set(node("path")).alias("noise"))
+    noise = stored(noise, "page_noise")
+    nodes = noise.agg(F.coalesce(F.sum(F.size("noise") + 10), F.lit(0))).first()[0]
+    cleaned = parsed.join(F.broadcast(noise) if nodes <= sent else noise, "host", "left").withColumn("noise", F.coalesce("noise", F.array().cast("array<bigint>")))
+    kept = cleaned.select("page_id", "url", F.filter("blocks", lambda b: ~F.array_contains("noise", node(b["path"]))).alias("kept"))
     main = kept.withColumn("main", F.filter("kept", lambda b: in_article(b["path"])))
     chosen = F.when(F.size("main") > 0, F.col("main")).otherwise(F.col("kept"))
     return main.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text"))

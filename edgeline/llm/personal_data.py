@@ -68,22 +68,32 @@ def _confirmed(kind: str, match: Column) -> Column:
     return {"card": _luhn, "iban": _mod97}.get(kind, lambda m: F.lit(True))(match)
 
 
+def in_parts(items: Column, size: int = 200) -> Column:
+    """An array cut into parts. Folds that append to an array copy it each time, so they go part by part."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / size).cast("int")), lambda i: F.slice(items, i * size + 1, F.lit(size)))
+
+
 def _found(text: Column, kind: str, pattern: str, reach: int) -> Column:
     """Confirmed matches of one kind as structs. The gaps between matches tell where each begins."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     score, words = SCORED[kind][1:] if kind in SCORED else (1.0, None)
 
     def spans(both: Column) -> Column:
-        gaps, found = both["gaps"], both["found"]
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("all"))
+        pairs = F.zip_with(F.slice(both["gaps"], F.lit(1), F.size(both["found"])), both["found"], lambda g, m: F.struct(F.length(g).alias("gap"), m.alias("match")))
+        kinds = "struct<kind:string,start:int,end:int,match:string>"
 
         def step(done: Column, pair: Column) -> Column:
-            begin = done["end"] + F.length(pair["gap"])
+            begin = done["end"] + pair["gap"]
             end = begin + F.length(pair["match"])
-            return F.struct(end.alias("end"), F.concat(done["all"], F.array(F.struct(begin.alias("start"), end.alias("end")))).alias("all"))
+            span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
+            return F.struct(end.alias("end"), F.concat(done["all"], F.array(span)).alias("all"))
 
-        places = F.aggregate(F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match"))), start, step, lambda a: a["all"])
-        return F.zip_with(places, found, lambda p, m: F.struct(F.lit(kind).alias("kind"), p["start"].alias("start"), p["end"].alias("end"), m.alias("match")))
+        def part(done: Column, some: Column) -> Column:
+            start = F.struct(done["end"].alias("end"), F.array().cast(f"array<{kinds}>").alias("all"))
+            return let(F.aggregate(some, start, step), lambda new: F.struct(new["end"].alias("end"), F.concat(done["all"], F.array(new["all"])).alias("all")))
+
+        start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<array<{kinds}>>").alias("all"))
+        return F.aggregate(let(pairs, lambda p: in_parts(p)), start, part, lambda a: F.flatten(a["all"]))
 
     def scored(span: Column) -> Column:
         around = F.substr(text, F.greatest(span["start"] + 1 - reach, F.lit(1)), span["end"] - span["start"] + 2 * reach)
@@ -113,15 +123,23 @@ def personal_spans(text: Column, least: float = 0.6, reach: int = 40) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans, the first is named."""
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
+    def part(done: Column, some: Column) -> Column:
+        """Mask the stretch of text that ends with the last of ``some`` spans."""
+        upto = F.greatest(done["end"], F.array_max(F.transform(some, lambda s: s["end"])))
+        start = F.struct(done["end"].alias("end"), F.array().cast("array<string>").alias("parts"))
 
-    def step(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["end"]
-        gap = F.substr(text, done["end"] + 1, s["start"] - done["end"])
-        parts = F.when(fresh, F.concat(done["parts"], F.array(gap, F.concat(F.lit("<"), s["kind"], F.lit(">"))))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["end"], s["end"]).alias("end"), parts.alias("parts"))
+        def within(stretch: Column) -> Column:
+            def step(now: Column, s: Column) -> Column:
+                gap = F.substr(stretch, now["end"] - done["end"] + 1, s["start"] - now["end"])
+                parts = F.when(s["start"] >= now["end"], F.concat(now["parts"], F.array(gap, F.concat(F.lit("<"), s["kind"], F.lit(">"))))).otherwise(now["parts"])
+                return F.struct(F.greatest(now["end"], s["end"]).alias("end"), parts.alias("parts"))
 
-    joined = F.aggregate(spans, start, step, lambda a: F.concat(F.array_join(a["parts"], ""), F.substr(text, a["end"] + 1)))
+            return F.aggregate(some, start, step, lambda a: F.struct(a["end"].alias("end"), F.concat(done["parts"], F.array(F.array_join(a["parts"], ""))).alias("parts")))
+
+        return let(F.substr(text, done["end"] + 1, upto - done["end"]), within)
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
+    joined = F.aggregate(in_parts(spans), start, part, lambda a: F.concat(F.array_join(a["parts"], ""), F.substr(text, a["end"] + 1)))
     return F.when(F.size(spans) > 0, joined).otherwise(text)
 
 

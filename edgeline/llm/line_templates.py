@@ -76,7 +76,8 @@ def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3
     ident = [F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_key()).alias("hash")]
     keyed = docs.select(F.struct("*").alias("row"), *ident)
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
-    lines = docs.select(*ident, F.posexplode(F.split(whole_text(), "\n")).alias("at", "text"))
+    whole = docs.select(*ident, F.split(whole_text(), "\n").alias("lines"))  # hashes each text once, not once for each line
+    lines = whole.select("id", "hash", F.posexplode("lines").alias("at", "text"))
     hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line"), F.when(F.size(t) > passage, F.xxhash64(F.array_join(words(F.col("text")), " "))).alias("passage")))
     places = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), hashes.alias("h")).select("id", "hash", "at", "raw", "h.*")
     places = stored(places.where("leaf is not null"), "line_places")

@@ -130,12 +130,14 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, form: str =
     if form == "array":
         return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
                 .option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
-    docs = spark.read.text(path, wholetext=True).select(
-        F.from_json("value", "map<string,map<string,string>>").alias("doc")
-    )
-    first = schema.fields[0].name
-    rows = docs.select("doc", F.explode(F.map_keys(F.col("doc")[first])).alias("_pos"))
-    return rows.select(*[F.col("doc")[f.name][F.col("_pos")].cast(f.dataType).alias(f.name) for f in schema.fields])
+    columns = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("_file"), F.explode(F.from_json("value", "map<string,map<string,string>>")).alias("_column", "_cells"))
+    cells = columns.select("_file", "_column", F.explode("_cells").alias("_pos", "_value"))
+    # joining a row's cells by position takes linear time; looking each one up in its map would not
+    rows = cells.groupBy("_file", "_pos").agg(
+        *[F.max(F.when(F.col("_column") == f.name, F.col("_value"))).alias(f.name) for f in schema.fields],
+        F.max(F.col("_column").isin(schema.fieldNames())).alias("_known")).where("_known")
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",

@@ -1,8 +1,11 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from edgeline.plans import io_jobs as IJ
 from edgeline.sources import featurestore as FS
+from edgeline.sources.files import read_json
 from oracle import assert_same_rows
 
 
@@ -54,3 +57,14 @@ def test_feature_store_round_trip(spark, sf001, tmp_path):
                 lambda: FS.load_feature_set(spark, root, "users_snapshot", "19990101_000000_x")):
         with pytest.raises(KeyError):
             bad()
+
+
+def test_column_maps_are_joined_by_position(spark, tmp_path):
+    """Positions repeat between files, a field may be absent, and no cell is sought in its column's whole map."""
+    files = [{"id": {"0": 1, "1": 2}, "name": {"1": "b"}}, {"id": {"0": 3}, "name": {"0": None, "1": "d"}}]
+    for i, columns in enumerate(files):
+        (tmp_path / f"{i}.json").write_text(json.dumps(columns))
+    schema = spark.createDataFrame([], "id long, name string").schema
+    rows = read_json(spark, str(tmp_path), schema, "columns")
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, None), (2, "b"), (3, None), (None, "d")]
+    assert "][_pos" not in rows._jdf.queryExecution().optimizedPlan().toString()

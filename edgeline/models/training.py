@@ -92,14 +92,12 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def player_estimator(trees: int = 200, rate: float = 0.05, depth: int = 4, seed: int = SEED) -> Pipeline:
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed,
-                       cacheNodeIds=True)
+    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed)
     return Pipeline(stages=[assembler(PLAYER_FEATURES), gbt])
 
 
 def risk_estimator(trees: int = 200, depth: int = 8, seed: int = SEED) -> Pipeline:
-    rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
-                                cacheNodeIds=True)
+    rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[assembler(RISK_FEATURES), rf])
 
 
@@ -149,7 +147,7 @@ def fit_calibrated_market(train: DataFrame, folds: int = 5, seed: int = SEED, ke
 
     def one(i: int) -> list:
         gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, stepSize=rate, maxDepth=depth,
-                            seed=seed, cacheNodeIds=True, predictionCol=f"class_{i}")
+                            seed=seed, predictionCol=f"class_{i}")
         gbt = gbt.setRawPredictionCol(f"raw_{i}").setProbabilityCol(f"fold_probability_{i}")
         base = gbt.fit(tagged.where(F.col("fold") != i))
         held = base.transform(tagged.where(F.col("fold") == i))

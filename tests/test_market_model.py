@@ -57,3 +57,15 @@ def test_scoring_without_a_stored_model_names_it(spark, sf001, tmp_path, monkeyp
     ):
         with pytest.raises(FileNotFoundError, match=name):
             score(spark, sf001)
+
+
+@pytest.mark.parametrize("estimator,features", [
+    (TR.player_estimator, TR.PLAYER_FEATURES), (TR.risk_estimator, TR.RISK_FEATURES)], ids=["player", "risk"])
+def test_trees_keep_no_node_of_each_row_and_stay_the_same(spark, estimator, features):
+    rows = spark.range(300).select(*[F.pmod(F.xxhash64("id", F.lit(c)), F.lit(50)).cast("double").alias(c) for c in features])
+    rows = rows.withColumn("label", (F.col(features[0]) > F.col(features[1])).cast("double"))
+    plain, cached = estimator(trees=3, depth=3), estimator(trees=3, depth=3)
+    assert not plain.getStages()[-1].getCacheNodeIds()
+    cached.getStages()[-1].setCacheNodeIds(True)
+    trees = [e.fit(rows).stages[-1].toDebugString.split("\n", 1)[1] for e in (plain, cached)]
+    assert trees[0] == trees[1]

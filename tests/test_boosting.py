@@ -47,3 +47,13 @@ def test_five_folds_take_as_many_jobs_as_one(spark, rows):
                     F.col("c").alias("opening_odds"), F.col("c").alias("closing_odds"), F.lit("spread").alias("market_type"),
                     (F.col("label") > 17).cast("double").alias("label")), trees=30)
     assert last() - before < 300  # 30 trees of 4 levels for each of 5 folds are 600 jobs when each fold runs its own
+
+
+def test_cross_validation_grows_all_folds_together(spark, rows):
+    tracker = spark.sparkContext.statusTracker()
+    last = lambda: max([-1, *tracker.getJobIdsForGroup()])
+    before = last()
+    players = rows.drop("features", "fold").select(F.monotonically_increasing_id().alias("player_id"), "label", *[F.col("abc"[i % 3]).alias(c) for i, c in enumerate(TR.PLAYER_FEATURES)])
+    scores = TR.cross_validate(players, lambda: TR.player_estimator(trees=30), "player_id", "regressor")
+    assert last() - before < 300  # as above
+    assert sum(s["n"] for s in scores) == 1500 and all(s["rmse"] < 8 for s in scores)

@@ -13,6 +13,7 @@ from edgeline.models.boosting import fit_folds
 def rows(spark):
     values = [F.pmod(F.xxhash64("id", F.lit(c)), F.lit(n)).cast("double").alias(c) for c, n in (("a", 9), ("b", 90), ("c", 500))]
     made = spark.range(1500).select(*values, (F.col("id") % 3).cast("int").alias("fold"))
+    made = made.withColumn("a", F.pmod(F.col("a") * 5, F.lit(9.0)).alias("a", metadata={"ml_attr": {"type": "nominal", "vals": list("012345678")}}))
     return TR.assembler("abc").transform(made.withColumn("label", 3 * F.col("a") + F.col("b") / 10 + F.sin("c"))).cache()
 
 
@@ -32,6 +33,9 @@ def test_same_trees_as_mllib(rows, kind):
 def test_each_fold_is_left_out_of_its_own_model(rows):
     spoilt = rows.withColumn("label", F.when(F.col("fold") == 1, 1000.0).otherwise(F.col("label")))
     models = fit_folds([GBTRegressor(maxIter=3, maxDepth=2)] * 3, spoilt, range(3))
+    alone = GBTRegressor(maxIter=3, maxDepth=2).fit(spoilt.where("fold <> 1"))
+    assert models[1].toDebugString.count("feature") == alone.toDebugString.count("feature")
+    assert list(models[1].featureImportances.toArray()) == pytest.approx(list(alone.featureImportances.toArray()), abs=1e-9)
     most = [m.transform(rows).agg(F.max("prediction")).first()[0] for m in models]
     assert most[1] < 50 < min(most[0], most[2])
     with pytest.raises(ValueError, match="one fold"):

@@ -5,6 +5,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from edgeline.models import boosting
 from edgeline.models import training as TR
 from edgeline.models.boosting import fit_folds
 
@@ -61,3 +62,20 @@ def test_cross_validation_grows_all_folds_together(spark, rows):
     scores = TR.cross_validate(players, lambda: TR.player_estimator(trees=30), "player_id", "regressor")
     assert last() - before < 300  # as above
     assert sum(s["n"] for s in scores) == 1500 and all(s["rmse"] < 8 for s in scores)
+
+
+@pytest.mark.parametrize("kind", [GBTRegressor, GBTClassifier])
+def test_folds_of_few_rows_need_no_job_for_each_level(spark, rows, kind, monkeypatch):
+    if kind is GBTClassifier:
+        rows = rows.withColumn("label", (F.col("label") > 17).cast("double"))
+    tracker = spark.sparkContext.statusTracker()
+    last = lambda: max([-1, *tracker.getJobIdsForGroup()])
+    before = last()
+    few = fit_folds([kind(maxIter=20, maxDepth=3)] * 3, rows, range(3))
+    assert last() - before < 50  # 20 trees have 60 levels
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    many = fit_folds([kind(maxIter=20, maxDepth=3)] * 3, rows, range(3))
+    for a, b in zip(few, many):
+        pairs = a.transform(rows).select("a", "b", "c", F.col("prediction").alias("x")).distinct().join(b.transform(rows).select("a", "b", "c", F.col("prediction").alias("y")).distinct(), ["a", "b", "c"])
+        assert pairs.agg(F.max(F.abs(F.col("x") - F.col("y")))).first()[0] < 1e-9
+        assert list(a.featureImportances.toArray()) == pytest.approx(list(b.featureImportances.toArray()), abs=1e-9)

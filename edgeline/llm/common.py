@@ -45,6 +45,11 @@ def text_slices(column: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int,
         start = stop
 
 
+def hashed_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """``text_slices`` for hashing words, which takes about 50 bytes of memory for each byte of text."""
+    return text_slices(column, 1_000_000)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).to_pylist()
 
@@ -54,8 +59,8 @@ BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words between ASCII white space, and for each text where its words end."""
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, where each word between ASCII white space begins and stops, and for each text where its words end."""
     texts = texts.cast(pa.large_binary())
     upto = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
@@ -66,11 +71,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cut[upto] = True
     begins = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     stops = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
+    return data, begins, stops, np.searchsorted(begins, upto[1:])
+
+
+def bytes_hashes(data: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of ``data``."""
     size = 1 << len(data).bit_length()
     values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * _powers(BASE, size)[: len(data)])])
-    hashes = mixed((total[stops] - total[begins]) * _powers(pow(BASE, -1, 2**64), size)[begins])
-    return hashes, np.searchsorted(begins, upto[1:])
+    return mixed((total[stops] - total[begins]) * _powers(pow(BASE, -1, 2**64), size)[begins])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words between ASCII white space, and for each text where its words end."""
+    data, begins, stops, ends = word_places(texts)
+    return bytes_hashes(data, begins, stops), ends
 
 
 @lru_cache(maxsize=2)

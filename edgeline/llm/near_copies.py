@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeline.functions.components import connected_components
-from edgeline.llm.common import mixed, shingle_hashes, stored, text_slices, whole_text
+from edgeline.llm.common import hashed_slices, mixed, shingle_hashes, stored, whole_text
 from edgeline.sources.tables import table
 
 GOLDEN = 0x9E3779B97F4A7C15
@@ -68,7 +68,7 @@ def _buckets(shingles: np.ndarray, owner: np.ndarray, texts: int, bands: int, ro
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in hashed_slices(batch.column("text")):
             shingles, owner = shingle_hashes(texts, words)
             found = [[]] * len(texts)
             buckets = _buckets(shingles, owner, len(texts), bands, rows)
@@ -86,7 +86,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int)
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Each text's distinct shingles as sorted 32-bit hashes."""
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in hashed_slices(batch.column("text")):
             shingles, owner = shingle_hashes(texts, words)
             parts = np.split((shingles >> np.uint64(32)).astype("<u4"), np.searchsorted(owner, np.arange(1, len(texts))))
             yield pa.RecordBatch.from_arrays([batch.column("text_key").slice(first, len(texts)), pa.array([np.unique(p).tobytes() for p in parts], pa.binary())], ["text_key", "shingles"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeline.functions.components import connected_components
-from edgeline.llm.common import mixed, shingle_hashes, stored, text_slices, whole_text
+from edgeline.llm.common import hashed_slices, mixed, shingle_hashes, stored, whole_text
 from edgeline.sources.tables import table
 
 COUNTERS = 2**20
@@ -51,7 +51,7 @@ def _count(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
     """How many of a partition's sets hold shingles of each counter, in slices."""
     total = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for _, texts in text_slices(batch.column("text")):
+        for _, texts in hashed_slices(batch.column("text")):
             shingles, _ = shingle_sets(texts, words)
             total += np.bincount((shingles >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
     slices = [total[i : i + SLICE].tobytes() for i in range(0, COUNTERS, SLICE)]
@@ -70,7 +70,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, similarity: float, coun
     """Size, digest, bitmap and rarest shingles of each text's set: so many that a similar set has one of them among its own."""
     often = counts()
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in hashed_slices(batch.column("text")):
             shingles, begins = shingle_sets(texts, words)
             sizes = np.diff(begins)
             digests = [np.append(np.uint64(0), np.cumsum(mixed(shingles + np.uint64(k))))[begins] for k in (1, 2)]
@@ -87,7 +87,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, similarity: float, coun
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in hashed_slices(batch.column("text")):
             shingles, begins = shingle_sets(texts, words)
             found = [shingles[a:b].tobytes() for a, b in zip(begins, begins[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("set").slice(first, len(texts)), pa.array(found, pa.binary())], ["set", "shingles"])

@@ -1,10 +1,14 @@
 """Near copies against all pairs, on texts made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from edgeline.llm import near_copies as steps
+from edgeline.llm import shingle_join
 from edgeline.llm.common import mixed
 from edgeline.llm.near_copies import near_copies, near_copy_classes, signatures, without_near_copies
 
@@ -86,3 +90,20 @@ def test_copies_that_repeat_a_passage_are_found(spark):
 def test_query(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     assert {r.doc_id: r.class_id for r in near_copy_classes(spark, sf001).collect()} == classes(texts)
+
+
+@pytest.mark.parametrize("step", [
+    lambda rows: steps._sign(rows, words=5, bands=24, rows=5), lambda rows: steps._sets(rows, words=5), lambda rows: shingle_join._count(rows, words=5),
+    lambda rows: shingle_join._sign(rows, words=5, similarity=0.8, counts=lambda: np.zeros(shingle_join.COUNTERS, np.int64)),
+], ids=["signatures", "sets", "counts", "rare shingles"])
+def test_many_texts_in_a_batch_take_little_memory(step):
+    text = " ".join(f"w{i}" for i in range(300))
+    n = 8_000_000 // len(text)
+    ids, keys = pa.array(range(n)), pa.array([b"key"] * n)
+    batch = pa.RecordBatch.from_arrays([ids, ids, keys, pa.array([f"{i} {text}" for i in range(n)])], ["doc_id", "row", "text_key", "text"])
+    tracemalloc.start()
+    for _ in step(iter([batch])):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 130e6

@@ -8,10 +8,15 @@ Long lines that stand word for word in two documents are passages copied from on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeline.llm.common import let, stored, whole_text
+from edgeline.llm.common import BASE, bytes_hashes, hashed_slices, mixed, stored, whole_text, word_hashes, word_places
 from edgeline.llm.near_copies import near_copies, text_key
 from edgeline.sources.tables import table
 
@@ -28,9 +33,30 @@ def tokens(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.transform(split, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))).otherwise(split)
 
 
-def leaf(found: Column, depth: int) -> Column:
-    """Hash of a line's place in the tree; null for a line without tokens."""
-    return F.when(F.size(found) > 0, F.xxhash64(F.size(found), F.slice(found, 1, depth)))
+def _hash_lines(batches: Iterator[pa.RecordBatch], depth: int, passage: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of each line's place in the tree, of its ``tokens``, and of its words if it has more than ``passage``.
+
+    Lines without tokens are left out.
+    """
+    [field], _ = word_hashes(pa.array([FIELD]))
+    for batch in batches:
+        for first, texts in hashed_slices(batch.column("text")):
+            data, begins, stops, ends = word_places(texts)
+            plain = bytes_hashes(data, begins, stops)
+            digits = np.append(0, np.cumsum((data >= ord("0")) & (data <= ord("9"))))
+            masked = np.where(digits[stops] > digits[begins], field, plain)
+            starts = np.append(0, ends[:-1])
+            n = ends - starts
+            place = (np.arange(len(plain)) - np.repeat(starts, n)).astype(np.uint64) * np.uint64(BASE)
+
+            def hashed(words: np.ndarray, upto: np.ndarray) -> np.ndarray:
+                total = np.append(np.uint64(0), np.cumsum(mixed(words + place)))
+                return mixed(total[upto] - total[starts] + n.astype(np.uint64)).view(np.int64)
+
+            found = [hashed(masked, np.minimum(ends, starts + depth)), hashed(masked, ends), hashed(plain, ends)]
+            own = [batch.column(c).slice(first, len(texts)) for c in ("id", "hash", "at", "raw")]
+            lines = pa.RecordBatch.from_arrays([*own, *map(pa.array, found[:2]), pa.array(found[2], mask=n <= passage)], ["id", "hash", "at", "raw", "leaf", "line", "passage"])
+            yield lines.filter(pa.array(n > 0))
 
 
 def held_often(lines: DataFrame, once: DataFrame, documents: int, *keys: str) -> DataFrame:
@@ -78,9 +104,9 @@ def without_recurring_lines(docs: DataFrame, documents: int = 10, depth: int = 3
     same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
     whole = docs.select(*ident, F.split(whole_text(), "\n").alias("lines"))  # hashes each text once, not once for each line
     lines = whole.select("id", "hash", F.posexplode("lines").alias("at", "text"))
-    hashes = let(tokens(F.col("text")), lambda t: F.struct(leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line"), F.when(F.size(t) > passage, F.xxhash64(F.array_join(words(F.col("text")), " "))).alias("passage")))
-    places = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), hashes.alias("h")).select("id", "hash", "at", "raw", "h.*")
-    places = stored(places.where("leaf is not null"), "line_places")
+    raw = lines.select("id", "hash", "at", F.xxhash64("text").alias("raw"), "text")
+    hashes = partial(_hash_lines, depth=depth, passage=passage)
+    places = stored(raw.mapInArrow(hashes, "id long, hash long, at int, raw long, leaf long, line long, passage long"), "line_places")
     shared = F.min("hash") < F.max("hash")
     full = places.groupBy("leaf").agg(F.count("*").alias("n"), shared.alias("shared")).where(F.col("shared") & (F.col("n") >= documents))
     copied = places.where("passage is not null").groupBy("passage").agg(shared.alias("shared")).where("shared")

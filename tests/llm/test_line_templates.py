@@ -1,6 +1,8 @@
 """Recurring lines, on texts made up for the tests."""
 
-from edgeline.llm.line_templates import documents_without_boilerplate, without_recurring_lines
+import pyarrow as pa
+
+from edgeline.llm.line_templates import _hash_lines, documents_without_boilerplate, without_recurring_lines
 from edgeline.llm.near_copies import without_near_copies
 
 
@@ -52,3 +54,14 @@ def test_exact_recurring_lines_of_the_documents(spark, sf001):
         if n >= 10:
             assert sum(lines.count(line) for lines in after.values()) <= 1
     assert all(set(after[i]) <= {*before[i], ""} for i in before)
+
+
+def test_lines_are_hashed_by_their_tokens():
+    lines = ["on day 1 at 2:30", " on\tday  9 at noon4 ", "on day <*> at <*>", "on day 1 at night", "day on 1 at 2:30", "on day 1 at", "", " \v", "\u00a0", "on day 2 at 3 and on"]
+    n = pa.array(range(len(lines)))
+    [got] = _hash_lines(iter([pa.RecordBatch.from_arrays([n, n, n, n, pa.array(lines)], ["id", "hash", "at", "raw", "text"])]), depth=3, passage=5)
+    rows = {r["at"]: r for r in got.to_pylist()}
+    assert sorted(rows) == [0, 1, 2, 3, 4, 5, 8, 9]
+    assert rows[0]["line"] == rows[1]["line"] == rows[2]["line"] and len({r["line"] for r in rows.values()}) == 6
+    assert rows[0]["leaf"] == rows[3]["leaf"] and len({rows[i]["leaf"] for i in (0, 4, 5, 8, 9)}) == 5
+    assert [i for i, r in rows.items() if r["passage"] is not None] == [9]

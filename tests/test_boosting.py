@@ -79,3 +79,10 @@ def test_folds_of_few_rows_need_no_job_for_each_level(spark, rows, kind, monkeyp
         pairs = a.transform(rows).select("a", "b", "c", F.col("prediction").alias("x")).distinct().join(b.transform(rows).select("a", "b", "c", F.col("prediction").alias("y")).distinct(), ["a", "b", "c"])
         assert pairs.agg(F.max(F.abs(F.col("x") - F.col("y")))).first()[0] < 1e-9
         assert list(a.featureImportances.toArray()) == pytest.approx(list(b.featureImportances.toArray()), abs=1e-9)
+
+
+def test_trees_are_wrapped_only_when_asked_for(rows):
+    [ours] = fit_folds([GBTRegressor(maxIter=2, maxDepth=2)], rows, [-1])
+    for model in (ours, GBTRegressor(maxIter=2, maxDepth=2).fit(rows)):
+        assert "trees" not in vars(model)
+        assert len(model.trees) == 2
